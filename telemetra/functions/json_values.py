@@ -103,3 +103,45 @@ def restore_nonfinite(json_text: Column) -> Column:
 def string_variant(text: Column) -> Column:
     """A SQL string as a JSON string variant."""
     return text.cast("variant")
+
+
+# ---- tests on a value's JSON text ------------------------------------------------------------
+# A value serialised once with to_json answers every type question with a string test, which
+# keeps the generated code small and avoids repeated conversions.  `js` is SQL NULL when the key
+# is absent.
+
+def js_is_null(js: Column) -> Column:
+    return js == F.lit("null")
+
+
+def js_is_string(js: Column) -> Column:
+    return F.startswith(js, F.lit('"'))
+
+
+def js_is_object(js: Column) -> Column:
+    return F.startswith(js, F.lit("{"))
+
+
+def js_is_nonfinite(js: Column) -> Column:
+    """The JSON text of a marker left by a bare NaN or Infinity."""
+    return F.startswith(js, F.lit('"\\u0000'))
+
+
+def js_stored_text(js: Column, s: Column, absent: str | None) -> Column:
+    """Stored text from JSON text `js` and the string value `s` (set for strings only)."""
+    return (F.when(js.isNull(), F.lit(absent).cast("string"))
+            .when(js_is_null(js), F.lit(None).cast("string"))
+            .when(js_is_string(js), s)
+            .otherwise(js))
+
+
+def js_is_truthy(js: Column) -> Column:
+    """Truthiness of a JSON value from its text: absent, null, '', 0, false, [] and {} are false."""
+    zero = ~js_is_string(js) & F.coalesce(js.try_cast("double") == 0, F.lit(False))
+    return js.isNotNull() & ~js.isin("null", '""', "false", "[]", "{}") & ~zero
+
+
+def json_string_text(s: Column) -> Column:
+    """A SQL string as JSON string text (quoted and escaped)."""
+    arr = F.to_json(F.array(s))
+    return F.substring(arr, F.lit(2), F.length(arr) - 2)

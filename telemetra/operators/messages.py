@@ -10,13 +10,14 @@ delivery, and each row keeps the message's topic position as a stable identity.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.families import FAMILIES, Family
 from telemetra.functions import json_values as J
-from telemetra.functions.times import iso_epoch_seconds, now_epoch, now_iso
+from telemetra.functions.times import iso_epoch_seconds, now_epoch, now_iso, resolve_now
 
 POSITION = ["topic_partition", "msg_offset"]
 
@@ -27,9 +28,20 @@ _BAD_JSON = "not a single JSON object"
 _BAD_PAYLOAD = "object member is not a JSON object"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores over all of them.
+
+    JSON parsing is CPU-bound; a small topic copy stored as one row group would otherwise be
+    parsed by a single task.  Large inputs already have more partitions and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with `msg`, its parsed JSON object (null when unusable), and `problem`."""
     J.allow_duplicate_keys(messages.sparkSession)
+    messages = spread(messages.select(*POSITION, "value"))
     text = J.decode_utf8(F.col("value"))
     msg = J.parse_json_object(F.col("_text"))
     problem = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(_EMPTY))
@@ -48,168 +60,244 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                          F.sort_array(F.map_keys(obj)).alias("object_keys"))
 
 
+def payload_keys() -> list[str]:
+    """Every payload key some family routes on or stores."""
+    keys: list[str] = []
+    for fam in FAMILIES:
+        keys += list(fam.route_keys) + [f.key for f in fam.fields]
+    return list(dict.fromkeys(keys))
+
+
+# Envelope leaves: (column suffix, container, key).
+def _leaves() -> list[tuple[str, str, str]]:
+    leaves = [("time", "_top", "time"), ("deviceName", "_dev", "deviceName"), ("tenantName", "_dev", "tenantName"),
+              ("Address", "_tags", "Address"), ("Location", "_tags", "Location")]
+    leaves += [(f"object_{k}", "_obj", k) for k in payload_keys()]
+    return leaves
+
+
+def _struct_of_variants(keys: list[str]) -> str:
+    return "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+
+
+def with_envelope(decoded: DataFrame) -> DataFrame:
+    """Add the envelope as columns: per leaf its JSON text `_j_*` (null when absent) and, for JSON
+    strings, the string `_s_*`; plus whether deviceInfo, tags and object are present and objects.
+
+    Each nesting level is cast once to a struct of variants, which keeps absent (SQL NULL) apart
+    from JSON null and yields NULL for a non-object.  Each value is serialised once; everything
+    later is a string test on these columns, which keeps generated code small.
+    """
+    top = F.try_variant_get(F.col("msg"), "$", _struct_of_variants(["time", "deviceInfo", "object"]))
+    lvl1 = decoded.select("*", top.alias("_top"))
+    lvl2 = lvl1.select("*", F.try_variant_get(F.col("_top.deviceInfo"), "$",
+                                              _struct_of_variants(["deviceName", "tenantName", "tags"])).alias("_dev"),
+                       F.try_variant_get(F.col("_top.object"), "$", _struct_of_variants(payload_keys())).alias("_obj"))
+    lvl3 = lvl2.select("*", F.try_variant_get(F.col("_dev.tags"), "$",
+                                              _struct_of_variants(["Address", "Location"])).alias("_tags"))
+    cols = [F.col(c) for c in decoded.columns]
+    cols += [
+        F.col("_top.deviceInfo").isNotNull().alias("_dev_present"), F.col("_dev").isNotNull().alias("_dev_obj"),
+        F.col("_dev.tags").isNotNull().alias("_tags_present"), F.col("_tags").isNotNull().alias("_tags_obj"),
+        F.col("_top.object").isNotNull().alias("_obj_present"), F.col("_obj").isNotNull().alias("_obj_obj"),
+        F.col("_top.object").alias("_object"),
+    ]
+    for name, container, key in _leaves():
+        v = F.col(f"{container}.`{key}`")
+        js = F.to_json(v)
+        plain = F.substring(js, F.lit(2), F.length(js) - 2)
+        string = F.when(J.js_is_string(js), F.when(F.contains(js, F.lit("\\")), J.as_string(v)).otherwise(plain))
+        cols += [js.alias(f"_j_{name}"), string.alias(f"_s_{name}")]
+    return lvl3.select(*cols)
+
+
+def _leaf_name(path: str) -> str:
+    """Leaf column suffix for an envelope path such as $.deviceInfo.tags.Address or $.object.co2."""
+    parts = path.replace("$.", "").split(".")
+    return "object_" + parts[1] if parts[0] == "object" else parts[-1]
+
+
+def _at(path: str) -> Column:
+    """JSON text of the value at `path` (null when absent)."""
+    return F.col(f"_j_{_leaf_name(path)}")
+
+
+def _str_at(path: str) -> Column:
+    """String value at `path` when it is a JSON string, else null."""
+    return F.col(f"_s_{_leaf_name(path)}")
+
+
 def claims(family: Family, msg: Column | None = None) -> Column:
-    """Whether `family` claims a parsed message: one of its payload keys, or its name prefix."""
-    msg = F.col("msg") if msg is None else msg
-    by_key = [J.get(msg, f"$.object.{k}").isNotNull() for k in family.route_keys]
-    cond = by_key[0]
-    for c in by_key[1:]:
+    """Whether `family` claims a parsed message: one of its payload keys, or its name prefix.
+
+    Over a staged frame by default; with `msg`, straight from the parsed message.
+    """
+    if msg is not None:
+        present = [J.get(msg, f"$.object.{k}").isNotNull() for k in family.route_keys]
+    else:
+        present = [_at(f"$.object.{k}").isNotNull() for k in family.route_keys]
+    cond = present[0]
+    for c in present[1:]:
         cond = cond | c
     if family.route_name_prefix:
-        name = J.get(msg, f"$.deviceInfo.{family.identity_key}")
-        cond = cond | (J.is_string(name) & F.startswith(F.upper(J.as_string(name)),
-                                                         F.lit(family.route_name_prefix)))
+        path = f"$.deviceInfo.{family.identity_key}"
+        name = J.string_or_null(J.get(msg, path)) if msg is not None else _str_at(path)
+        cond = cond | F.startswith(F.upper(name), F.lit(family.route_name_prefix))
     return F.coalesce(cond, F.lit(False))
 
 
 def route(messages: DataFrame, family: Family) -> DataFrame:
     """Positions of the messages a family claims; other families may claim them too."""
-    return decode_messages(messages).where(F.col("msg").isNotNull() & claims(family)).select(*POSITION)
+    decoded = decode_messages(messages).where(F.col("msg").isNotNull())
+    return decoded.where(claims(family, F.col("msg"))).select(*POSITION)
 
 
-def _time_value(msg: Column, now: dt.datetime) -> tuple[Column, Column]:
+def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id: int = 0) -> DataFrame:
+    """One row per message with what every ingest output is computed from.
+
+    Columns: the position; `problem` (why no family can use the message, else null); the
+    envelope columns of `with_envelope`; a claim flag `<code>_claim` per family; and the job's
+    clock `_now` (epoch seconds) and `_batch_id`.  The per-family reading, reason and document
+    expressions are evaluated by the outputs that need them (`readings`, `documents`,
+    `rejects`, ...), so each output's projection stays small.
+    """
+    now = resolve_now(now)
+    decoded = decode_messages(messages)
+    env = with_envelope(decoded)
+    payload_bad = F.col("_obj_present") & ~F.col("_obj_obj")
+    problem = F.coalesce(F.col("problem"), F.when(payload_bad, F.lit(_BAD_PAYLOAD)))
+    claim_cols = [(F.col("msg").isNotNull() & claims(fam)).alias(f"{fam.code}_claim") for fam in FAMILIES]
+    keep = [c for c in env.columns if c not in ("problem", "msg")]
+    return env.select(*keep, problem.alias("problem"), F.col("msg").isNotNull().alias("_parsed"), *claim_cols,
+                      F.lit(now_epoch(now)).cast("long").alias("_now"), F.lit(now_iso(now)).alias("_now_iso"),
+                      F.lit(batch_id).cast("long").alias("_batch_id"))
+
+
+def _time_value() -> tuple[Column, Column]:
     """(stored time, time is invalid) for a message's `time` member."""
-    t = J.get(msg, "$.time")
-    seconds = iso_epoch_seconds(J.as_string(t))
-    stored = (F.when(t.isNull(), F.lit(now_epoch(now)))
-              .when(J.is_json_null(t), F.lit(None).cast("long"))
+    t = _at("$.time")
+    seconds = iso_epoch_seconds(_str_at("$.time"))
+    stored = (F.when(t.isNull(), F.col("_now"))
+              .when(J.js_is_null(t), F.lit(None).cast("long"))
               .otherwise(seconds))
-    invalid = t.isNotNull() & ~J.is_json_null(t) & (~J.is_string(t) | seconds.isNull())
+    invalid = t.isNotNull() & ~J.js_is_null(t) & seconds.isNull()
     return F.timestamp_seconds(stored), invalid
 
 
-def family_columns(family: Family, now: dt.datetime, msg: Column | None = None) -> dict[str, Column]:
-    """The reading columns of a family and its `reason` (null when the reading is accepted)."""
-    msg = F.col("msg") if msg is None else msg
-    device = J.get(msg, "$.deviceInfo")
-    tags = J.get(msg, "$.deviceInfo.tags")
-    ident = J.get(msg, f"$.deviceInfo.{family.identity_key}")
-    values = {
-        family.identity: ident,
-        "Address": J.get(msg, "$.deviceInfo.tags.Address"),
-        "Location": J.get(msg, "$.deviceInfo.tags.Location"),
+def _paths(family: Family) -> dict[str, str]:
+    paths = {
+        family.identity: f"$.deviceInfo.{family.identity_key}",
+        "Address": "$.deviceInfo.tags.Address",
+        "Location": "$.deviceInfo.tags.Location",
     }
     for f in family.fields:
-        values[f.name] = J.get(msg, f"$.object.{f.key}")
-    time, time_invalid = _time_value(msg, now)
+        paths[f.name] = f"$.object.{f.key}"
+    return paths
 
-    text: dict[str, Column] = {
-        family.identity: J.stored_text(ident, ""),
-        "Address": J.stored_text(values["Address"], ""),
-        "Location": J.stored_text(values["Location"], ""),
-    }
+
+def family_text(family: Family) -> dict[str, Column]:
+    """The stored columns of a family's reading, over a staged frame."""
+    paths = _paths(family)
+    absent = {family.identity: "", "Address": "", "Location": ""}
+    absent.update({f.name: f.absent for f in family.fields})
+    text = {c: J.js_stored_text(_at(p), _str_at(p), absent[c]) for c, p in paths.items()}
     if family.upper_identity:
         text[family.identity] = F.upper(text[family.identity])
-    for f in family.fields:
-        text[f.name] = J.stored_text(values[f.name], f.absent)
+    text["time"] = _time_value()[0]
+    return text
+
 
+def family_reason(family: Family) -> Column:
+    """Why a family rejects a message it claims; null when the reading is stored."""
+    paths = _paths(family)
+    text = family_text(family)
     held = [J.holds_value(text[c]) for c in family.required]
     value_ok = held[0]
     for h in held[1:]:
         value_ok = (value_ok & h) if family.require_all else (value_ok | h)
     nonfinite = F.lit(False)
-    for v in values.values():
-        nonfinite = nonfinite | F.coalesce(J.is_nonfinite(v), F.lit(False))
-
-    reason = F.when(device.isNotNull() & ~J.is_object(device), F.lit("deviceInfo is not an object"))
-    reason = reason.when(tags.isNotNull() & ~J.is_object(tags), F.lit("tags is not an object"))
+    for p in paths.values():
+        nonfinite = nonfinite | F.coalesce(J.js_is_nonfinite(_at(p)), F.lit(False))
+    ident = _at(paths[family.identity])
+    reason = F.when(F.col("_dev_present") & ~F.col("_dev_obj"), F.lit("deviceInfo is not an object"))
+    reason = reason.when(F.col("_tags_present") & ~F.col("_tags_obj"), F.lit("tags is not an object"))
     if family.identity_required_text:
-        reason = reason.when(ident.isNotNull() & (J.is_json_null(ident) | ~J.is_string(ident)),
+        reason = reason.when(ident.isNotNull() & ~J.js_is_string(ident),
                              F.lit(f"{family.identity_key} is null or not text"))
-    reason = reason.when(time_invalid, F.lit("time is not ISO-8601 text"))
+    reason = reason.when(_time_value()[1], F.lit("time is not ISO-8601 text"))
     reason = reason.when(nonfinite, F.lit("bare NaN or Infinity in a stored field"))
     what = " and ".join(family.required) if family.require_all else ", ".join(family.required)
-    reason = reason.when(~value_ok, F.lit(("missing value in " if family.require_all else "no value in any of ") + what))
-
-    out = {"time": time}
-    out.update(text)
-    out["reason"] = reason
-    out["doc"] = _document(family, msg, values, text, now)
-    return out
-
-
-def _document(family: Family, msg: Column, values: dict[str, Column], text: dict[str, Column],
-              now: dt.datetime, batch_id: Column | None = None) -> Column:
-    """The sparse document of a reading, as a struct of JSON values (SQL NULL fields are left out)."""
-    t = J.get(msg, "$.time")
-    fields = [F.lit(family.code).alias("family"),
-              F.coalesce(t, J.string_variant(F.lit(now_iso(now)))).alias("time"),
-              F.col("_batch_id").alias("batch_id")]
-    ident_names = (family.identity, "Address", "Location")
-    for name in ident_names + family.doc_fields:
-        v = values[name]
+    return reason.when(~value_ok, F.lit(("missing value in " if family.require_all else "no value in any of ") + what))
+
+
+def _member(name: str, js: Column) -> Column:
+    """`"name":<json>` when `js` is set, else null (left out by concat_ws)."""
+    return F.concat(F.lit(json.dumps(name) + ":"), js)
+
+
+def family_document(family: Family) -> Column:
+    """The sparse document of a reading as JSON text; values keep their JSON type."""
+    paths = _paths(family)
+    text = family_text(family)
+    members = [F.lit('"family":' + json.dumps(family.code)),
+               _member("time", F.coalesce(_at("$.time"), J.json_string_text(F.col("_now_iso")))),
+               _member("batch_id", F.col("_batch_id").cast("string"))]
+    for name in (family.identity, "Address", "Location") + family.doc_fields:
+        js = _at(paths[name])
         if family.doc_rule == "truthy":
-            keep = J.is_truthy(v)
-            out = v
+            keep = J.js_is_truthy(js)
         elif family.doc_rule == "nonempty_text":
-            keep = v.isNotNull() & J.is_string(v) & (J.as_string(v) != "")
-            out = J.string_variant(F.upper(J.as_string(v))) if (name == family.identity and family.upper_identity) else v
+            keep = J.js_is_string(js) & (js != F.lit('""'))
+            if name == family.identity and family.upper_identity:
+                js = J.json_string_text(F.upper(_str_at(paths[name])))
         else:
-            keep = v.isNotNull() & ~J.is_json_null(v) & ~(J.is_string(v) & (J.as_string(v) == ""))
-            out = v
-        fields.append(F.when(keep, out).alias(name))
+            keep = js.isNotNull() & ~J.js_is_null(js) & (js != F.lit('""'))
+        members.append(F.when(keep, _member(name, js)))
     for name in family.doc_metrics:
-        fields.append(F.when(J.holds_value(text[name]), values[name]).alias(name))
-    return F.struct(*fields)
+        members.append(F.when(J.holds_value(text[name]), _member(name, _at(paths[name]))))
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id: int = 0) -> DataFrame:
-    """One row per message with everything ingest stores.
+def _stored(family: Family) -> Column:
+    return F.col(f"{family.code}_claim") & family_reason(family).isNull()
 
-    Columns: the position; `problem` (why no family can use it, else null); `unrouted` (parsed,
-    payload absent or an object, and claimed by no family) with the unrouted columns; and per
-    family code a flag `<code>_claim` and a struct `<code>` holding the reading columns, `reason`
-    (null when stored) and `doc`, the document as JSON text.
-    """
-    from telemetra.functions.times import resolve_now
 
-    now = resolve_now(now)
-    decoded = decode_messages(messages).withColumn("_batch_id", F.lit(batch_id).cast("long"))
-    msg = F.col("msg")
-    payload = J.get(msg, "$.object")
-    payload_bad = payload.isNotNull() & ~J.is_object(payload)
-    problem = F.coalesce(F.col("problem"), F.when(payload_bad, F.lit(_BAD_PAYLOAD)))
+def _rows_where(staged: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    """Rows of `cols` for staged rows meeting `cond`.
 
-    cols = [*[F.col(c) for c in POSITION], problem.alias("problem")]
-    claim_cols = []
-    for fam in FAMILIES:
-        claim = F.col("msg").isNotNull() & claims(fam)
-        claim_cols.append(claim)
-        fc = family_columns(fam, now)
-        doc = fc.pop("doc")
-        reading = F.struct(*[fc[c].alias(c) for c in fam.columns], fc["reason"].alias("reason"),
-                           J.restore_nonfinite(F.to_json(doc)).alias("doc"))
-        cols += [claim.alias(f"{fam.code}_claim"), F.when(claim, reading).alias(fam.code)]
-    none_claims = ~(claim_cols[0] | claim_cols[1] | claim_cols[2])
-    is_unrouted = F.col("msg").isNotNull() & ~payload_bad & none_claims
-    unrouted_time = F.timestamp_seconds(iso_epoch_seconds(J.as_string(J.get(msg, "$.time"))))
-    unrouted = F.struct(
-        unrouted_time.alias("time"),
-        J.string_or_null(J.get(msg, "$.deviceInfo.deviceName")).alias("device_name"),
-        J.string_or_null(J.get(msg, "$.deviceInfo.tenantName")).alias("tenant_name"),
-        J.string_or_null(J.get(msg, "$.deviceInfo.tags.Address")).alias("Address"),
-        J.string_or_null(J.get(msg, "$.deviceInfo.tags.Location")).alias("Location"),
-        J.restore_nonfinite(F.to_json(payload)).alias("data_json"),
-    )
-    cols.append(F.when(is_unrouted, unrouted).alias("unrouted"))
-    return decoded.select(*cols)
+    Emitted through a generator rather than a filter: a filter would be pushed below the staged
+    projection with every envelope expression copied into the predicate and evaluated again.
+    """
+    row = F.when(cond, F.array(F.struct(*cols)))
+    return staged.select(F.explode(row).alias("_r")).select("_r.*")
 
 
 def readings(staged: DataFrame, family: Family) -> DataFrame:
     """Accepted readings of one family: the position and the table's columns."""
-    return (staged.where(F.col(f"{family.code}.reason").isNull() & F.col(f"{family.code}_claim"))
-            .select(*POSITION, *[F.col(f"{family.code}.{c}").alias(c) for c in family.columns]))
+    text = family_text(family)
+    return _rows_where(staged, _stored(family), [F.col(c) for c in POSITION] + [text[c].alias(c) for c in family.columns])
 
 
 def documents(staged: DataFrame, family: Family) -> DataFrame:
     """One document per accepted reading of one family, as JSON text."""
-    return (staged.where(F.col(f"{family.code}.reason").isNull() & F.col(f"{family.code}_claim"))
-            .select(*POSITION, F.col(f"{family.code}.doc").alias("doc")))
+    return _rows_where(staged, _stored(family), [F.col(c) for c in POSITION] + [family_document(family).alias("doc")])
 
 
 def unrouted(staged: DataFrame) -> DataFrame:
     """Parsed messages no family claims, with identity, tags and the raw payload."""
-    return staged.where(F.col("unrouted").isNotNull()).select(*POSITION, "unrouted.*")
+    claimed = F.col(f"{FAMILIES[0].code}_claim")
+    for fam in FAMILIES[1:]:
+        claimed = claimed | F.col(f"{fam.code}_claim")
+    keep = F.col("_parsed") & F.col("problem").isNull() & ~claimed
+    return _rows_where(staged, keep, [
+        *[F.col(c) for c in POSITION],
+        F.timestamp_seconds(iso_epoch_seconds(_str_at("$.time"))).alias("time"),
+        F.when(F.col("_dev_obj"), _str_at("$.deviceInfo.deviceName")).alias("device_name"),
+        F.when(F.col("_dev_obj"), _str_at("$.deviceInfo.tenantName")).alias("tenant_name"),
+        _str_at("$.deviceInfo.tags.Address").alias("Address"),
+        _str_at("$.deviceInfo.tags.Location").alias("Location"),
+        J.restore_nonfinite(F.to_json(F.col("_object"))).alias("data_json"),
+    ])
 
 
 def rejects(staged: DataFrame) -> DataFrame:
@@ -217,7 +305,7 @@ def rejects(staged: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(None).cast("string").alias("family"), F.col("problem").alias("reason"))]
     for fam in FAMILIES:
         entries.append(F.struct(F.lit(fam.code).alias("family"),
-                                F.when(F.col(f"{fam.code}_claim"), F.col(f"{fam.code}.reason")).alias("reason")))
+                                F.when(F.col(f"{fam.code}_claim"), family_reason(fam)).alias("reason")))
     found = F.filter(F.array(*entries), lambda e: e["reason"].isNotNull())
     return (staged.select(*POSITION, F.explode(found).alias("r"))
             .select(*POSITION, "r.family", "r.reason"))
@@ -227,16 +315,15 @@ def multi_family(staged: DataFrame) -> DataFrame:
     """Messages claimed by two or three families, with the claiming codes sorted."""
     codes = F.array(*[F.when(F.col(f"{fam.code}_claim"), F.lit(fam.code)) for fam in FAMILIES])
     fams = F.sort_array(F.filter(codes, lambda c: c.isNotNull()))
-    return (staged.select(*POSITION, fams.alias("families")).where(F.size("families") >= 2))
+    return _rows_where(staged, F.size(fams) >= 2, [*[F.col(c) for c in POSITION], fams.alias("families")])
 
 
 def ingest_counts(staged: DataFrame) -> DataFrame:
     """Per family: messages claimed, readings stored and claims rejected, in one aggregation."""
     aggs = []
     for fam in FAMILIES:
-        claim = F.col(f"{fam.code}_claim")
-        stored = claim & F.col(f"{fam.code}.reason").isNull()
-        aggs += [F.count_if(claim).alias(f"{fam.code}_routed"), F.count_if(stored).alias(f"{fam.code}_stored")]
+        aggs += [F.count_if(F.col(f"{fam.code}_claim")).alias(f"{fam.code}_routed"),
+                 F.count_if(_stored(fam)).alias(f"{fam.code}_stored")]
     wide = staged.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(fam.code).alias("family"), F.col(f"{fam.code}_routed").alias("routed"),
                               F.col(f"{fam.code}_stored").alias("stored")) for fam in FAMILIES])
