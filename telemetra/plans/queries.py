@@ -388,7 +388,57 @@ def band_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return R.band_accuracy(read_table(spark, root, "confusion_cells"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "annotations", "dt", "os", "uuid", "DataFrame", "SparkSession", "F", "AIR", "DISTANCE", "FAMILIES", "SOUND",
-    "decimal_number", "resolve_now", "M", "Mo", "R", "Se", "Tr", "Fc", "In", "Pu", "checkpoint_dir", "store_root",
+# ---- streaming ------------------------------------------------------------------------------
+
+def _message_stream(spark: SparkSession, root: str) -> DataFrame:
+    from telemetra.sources.messages import read_message_stream
+
+    path = table_path(root, "sensor_messages")
+    schema = spark.read.parquet(path).schema
+    if os.path.isfile(path):
+        # A single stored file: stream its folder, restricted to that file.
+        return read_message_stream(spark, "parquet", os.path.dirname(path),
+                                   {"pathGlobFilter": os.path.basename(path), "maxFilesPerTrigger": "1"}, schema)
+    return read_message_stream(spark, "parquet", path, {"maxFilesPerTrigger": "1"}, schema)
+
+
+def ingest_stream(spark: SparkSession, root: str, now: dt.datetime | None = None, store: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
+    """The ingest as a stream over the topic from its earliest offset; rows per target stored."""
+    from telemetra.streaming.ingest import run_ingest_stream
+
+    store = store or _job_store(spark, "stream")
+    return run_ingest_stream(_message_stream(spark, root), store, checkpoint, now)
+
+
+def stream_batch_counts(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                        store: str | None = None) -> DataFrame:
+    """Rows stored per micro-batch and family by a run of the ingest stream."""
+    from telemetra.streaming.ingest import batch_counts, run_ingest_stream
+
+    store = store or _job_store(spark, "stream")
+    run_ingest_stream(_message_stream(spark, root), store, None, now)
+    return batch_counts(store)
+
+
+def fan_out_writes(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                   store: str | None = None) -> DataFrame:
+    """Ingest the topic with the dual write: reading store first (3 attempts, 2 s apart), then the
+    document store best-effort; returns per target the store, attempts used, outcome and rows."""
+    from telemetra.plans.sinks import FolderSink
+
+    store = store or _job_store(spark, "fanout")
+    readings_sink = FolderSink(os.path.join(store, "readings"))
+    documents_sink = FolderSink(os.path.join(store, "documents"))
+    report = In.run_batch(read_messages(spark, root), readings_sink, documents_sink, now, 0,
+                          os.path.join(store, "_staging"))
+    counts = In.stored_counts(readings_sink, documents_sink, 0)
+    rows = [(t, "documents" if t in In.DOCUMENT_TARGETS else "readings", r["attempts"], r["written"])
+            for t, r in report.items()]
+    meta = spark.createDataFrame(rows, "target string, store string, attempts int, written boolean")
+    return meta.join(counts, "target", "left")
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and n not in (
+    "annotations", "DataFrame", "SparkSession", "decimal_number", "resolve_now", "checkpoint_dir", "store_root",
     "read_export", "read_messages", "read_table", "table_path")]
