@@ -18,20 +18,45 @@ def _bcast(df: DataFrame, keys: list[str]) -> DataFrame:
     return F.broadcast(df) if keys == ["series"] else df
 
 
-def fit_linear(train: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Ordinary least squares of label on timestamp_num per key, from training rows.
+def fit_terms(rows: DataFrame, keys: list[str] | None = None, all_rows: bool = False) -> DataFrame:
+    """Least squares of label on timestamp_num per key over the rows with `is_train` (or all rows
+    when there is no such column), in one aggregation.
 
     When all training times are equal the slope is 0 and the intercept the mean label, as a
-    regression solver gives; keys without training rows have no fit.
+    regression solver gives.  With `all_rows`, the same aggregation also returns clean_rows (all
+    rows) and `last`, the latest time over all rows, training or not.
     """
     keys = keys or ["series"]
-    slope = F.regr_slope("label", F.col("timestamp_num").cast("double"))
-    intercept = F.regr_intercept("label", F.col("timestamp_num").cast("double"))
-    fits = train.groupBy(*keys).agg(slope.alias("_slope"), intercept.alias("_intercept"),
-                                    F.avg("label").alias("_mean"), F.count(F.lit(1)).alias("train_rows"))
-    return fits.select(*keys, F.coalesce("_slope", F.lit(0.0)).alias("slope"),
-                       F.when(F.col("_slope").isNull(), F.col("_mean")).otherwise(F.col("_intercept")).alias("intercept"),
-                       "train_rows")
+    train = F.col("is_train") if "is_train" in rows.columns else F.lit(True)
+    y = F.when(train, F.col("label"))
+    x = F.when(train, F.col("timestamp_num").cast("double"))
+    aggs = [F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"),
+            F.avg(y).alias("_mean"), F.count_if(train).alias("train_rows")]
+    if all_rows:
+        aggs += [F.count(F.lit(1)).alias("clean_rows"), F.max("timestamp_num").alias("last")]
+    fits = rows.groupBy(*keys).agg(*aggs)
+    has_train = F.col("train_rows") > 0
+    slope = F.when(has_train, F.coalesce("_slope", F.lit(0.0)))
+    intercept = F.when(has_train, F.when(F.col("_slope").isNull(), F.col("_mean")).otherwise(F.col("_intercept")))
+    extra = ["clean_rows", "last"] if all_rows else []
+    return fits.select(*keys, slope.alias("slope"), intercept.alias("intercept"), "train_rows", *extra)
+
+
+def fit_linear(train: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Ordinary least squares of label on timestamp_num per key, from training rows."""
+    keys = keys or ["series"]
+    return fit_terms(train.drop("is_train") if "is_train" in train.columns else train, keys) \
+        .where(F.col("train_rows") > 0)
+
+
+def grid_from_last(last: DataFrame, keys: list[str] | None = None, steps: int = 24, step_seconds: int = 3600) -> DataFrame:
+    """`steps` future times per key after its `last` time (epoch seconds)."""
+    keys = keys or ["series"]
+    return (last.select(*keys, "last", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"),
+                        *[c for c in ("slope", "intercept") if c in last.columns])
+            .withColumn("forecast_seconds", F.col("last") + F.col("step") * step_seconds)
+            .withColumn("forecast_time", F.timestamp_seconds("forecast_seconds"))
+            .drop("last"))
 
 
 def line(slope: Column, intercept: Column, seconds: Column) -> Column:
@@ -114,11 +139,7 @@ def confusion_matrix(banded: DataFrame, models: DataFrame, keys: list[str] | Non
 def future_grid(clean: DataFrame, keys: list[str] | None = None, steps: int = 24, step_seconds: int = 3600) -> DataFrame:
     """`steps` future times per key, every `step_seconds` after its last cleaned time."""
     keys = keys or ["series"]
-    last = clean.groupBy(*keys).agg(F.max("timestamp_num").alias("last"))
-    return (last.select(*keys, "last", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
-            .withColumn("forecast_seconds", F.col("last") + F.col("step") * step_seconds)
-            .withColumn("forecast_time", F.timestamp_seconds("forecast_seconds"))
-            .drop("last"))
+    return grid_from_last(clean.groupBy(*keys).agg(F.max("timestamp_num").alias("last")), keys, steps, step_seconds)
 
 
 def linear_forecast(fits: DataFrame, grid: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -112,39 +112,68 @@ def series_catalog(spark) -> DataFrame:
     return spark.createDataFrame([(s, f.table) for s, _, f in SERIES], "series string, source_table string")
 
 
-def eligible_series(distance: DataFrame, air: DataFrame, sound: DataFrame, min_table_rows: int = 10,
-                    min_clean_rows: int = 5, series: DataFrame | None = None) -> DataFrame:
-    """One row per series: table, series and clean row counts, and whether it can be modelled.
+def table_rows(distance: DataFrame, air: DataFrame, sound: DataFrame) -> DataFrame:
+    """Rows of each reading table, as (source_table, table_rows); the scans read no columns."""
+    tagged = None
+    for name, df in ((DISTANCE.table, distance), (AIR.table, air), (SOUND.table, sound)):
+        t = df.select(F.lit(name).alias("source_table"))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    return tagged.groupBy("source_table").agg(F.count(F.lit(1)).alias("table_rows"))
+
+
+def clean_summary(series: DataFrame, keys: list[str] | None = None, k: float = 3.0, seed: int = 42) -> DataFrame:
+    """Per key, in one aggregation over its cleaned rows: clean_rows, train_rows, the least-squares
+    line over the training rows (slope, intercept) and `last`, the latest cleaned time.
 
-    Pass `series` when build_series is already computed (or cached) to reuse it.
+    The statistics are a first pass (series_stats); everything a linear forecast needs is this
+    second pass, so fits, grids and eligibility do not scan the readings again.
     """
+    from telemetra.operators.models import fit_terms
+
+    keys = keys or ["series"]
+    clean = split_train_test(remove_outliers(series, keys, k), seed)
+    return fit_terms(clean, keys, all_rows=True)
+
+
+def eligible_summary(distance: DataFrame, air: DataFrame, sound: DataFrame, min_table_rows: int = 10,
+                     min_clean_rows: int = 5, seed: int = 42) -> DataFrame:
+    """One row per series of the catalog: table, series and clean row counts, `eligible`, and the
+    linear-fit terms and last cleaned time of its cleaned rows (null when it has none)."""
     spark = distance.sparkSession
-    tables = {DISTANCE.table: distance, AIR.table: air, SOUND.table: sound}
-    table_counts = None
-    for name, df in tables.items():
-        c = df.agg(F.count(F.lit(1)).alias("table_rows")).withColumn("source_table", F.lit(name))
-        table_counts = c if table_counts is None else table_counts.unionByName(c)
-    if series is None:
-        series = build_series(distance, air, sound)
-    counted = (with_stats(series).groupBy("series")
-               .agg(F.count(F.lit(1)).alias("series_rows"), F.count_if("inside").alias("clean_rows")))
-    out = (series_catalog(spark).join(F.broadcast(table_counts), "source_table", "left")
-           .join(F.broadcast(counted), "series", "left")
-           .select("series", F.coalesce("table_rows", F.lit(0)).alias("table_rows"),
-                   F.coalesce("series_rows", F.lit(0)).cast("long").alias("series_rows"),
-                   F.coalesce("clean_rows", F.lit(0)).cast("long").alias("clean_rows")))
+    series = build_series(distance, air, sound)
+    stats = series_stats(series)
+    summary = clean_summary(series, seed=seed)
+    out = (series_catalog(spark)
+           .join(F.broadcast(table_rows(distance, air, sound)), "source_table", "left")
+           .join(F.broadcast(stats.select("series", F.col("rows").alias("series_rows"))), "series", "left")
+           .join(F.broadcast(summary), "series", "left"))  # all three: at most one row per series
+    out = out.select("*", F.coalesce("table_rows", F.lit(0)).cast("long").alias("_t"),
+                     F.coalesce("series_rows", F.lit(0)).cast("long").alias("_s"),
+                     F.coalesce("clean_rows", F.lit(0)).cast("long").alias("_c"))
+    out = (out.drop("table_rows", "series_rows", "clean_rows", "source_table")
+           .withColumnRenamed("_t", "table_rows").withColumnRenamed("_s", "series_rows")
+           .withColumnRenamed("_c", "clean_rows"))
     return out.withColumn("eligible", (F.col("table_rows") >= min_table_rows) & (F.col("clean_rows") >= min_clean_rows))
 
 
+def eligible_series(distance: DataFrame, air: DataFrame, sound: DataFrame, min_table_rows: int = 10,
+                    min_clean_rows: int = 5) -> DataFrame:
+    """One row per series: table, series and clean row counts, and whether it can be modelled."""
+    return eligible_summary(distance, air, sound, min_table_rows, min_clean_rows).select(
+        "series", "table_rows", "series_rows", "clean_rows", "eligible")
+
+
 def prepared_series(distance: DataFrame, air: DataFrame, sound: DataFrame, min_table_rows: int = 10,
                     min_clean_rows: int = 5, seed: int = 42) -> DataFrame:
     """Cleaned rows of the eligible series with `is_train`: the input of every model."""
     series = build_series(distance, air, sound)
-    clean = remove_outliers(series)
-    ok = (eligible_series(distance, air, sound, min_table_rows, min_clean_rows, series=series)
+    clean = split_train_test(remove_outliers(series), seed)
+    ok = (eligible_summary(distance, air, sound, min_table_rows, min_clean_rows, seed)
           .where("eligible").select("series"))
-    return split_train_test(clean.join(F.broadcast(ok), "series", "left_semi"), seed)
+    # An inner join with the (at most eight) eligible keys; a semi-join would be pushed into each
+    # branch of the series union, copying the eligibility plan three times.
+    return clean.join(F.broadcast(ok), "series", "inner")
 
 
 __all__ = ["SERIES_KEYS", "build_series", "series_stats", "remove_outliers", "outlier_counts",
-           "split_train_test", "eligible_series", "prepared_series", "is_train"]
+           "split_train_test", "eligible_series", "eligible_summary", "prepared_series", "is_train"]

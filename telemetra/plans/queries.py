@@ -194,73 +194,81 @@ def _prepared(spark: SparkSession, root: str) -> DataFrame:
     return Se.prepared_series(*_readings(spark, root))
 
 
+def _eligible_fits(spark: SparkSession, root: str) -> DataFrame:
+    summary = Se.eligible_summary(*_readings(spark, root))
+    return summary.where(F.col("eligible") & (F.col("train_rows") > 0))
+
+
 def fit_linear(spark: SparkSession, root: str) -> DataFrame:
-    return Mo.fit_linear(_prepared(spark, root).where("is_train"))
+    return _eligible_fits(spark, root).select("series", "slope", "intercept", "train_rows")
 
 
-def _score_linear(prepared: DataFrame) -> DataFrame:
-    fits = Mo.fit_linear(prepared.where("is_train"))
-    return Mo.score_linear(prepared.where(~F.col("is_train")), fits)
+def _scored_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows of the eligible series with their line's prediction: the statistics pass, the
+    fit pass (one aggregation) and a pass over the test rows joined to the broadcast fits."""
+    distance, air, sound = _readings(spark, root)
+    clean = Se.split_train_test(Se.remove_outliers(Se.build_series(distance, air, sound)))
+    fits = _eligible_fits(spark, root).select("series", "slope", "intercept")
+    return Mo.score_linear(clean.where(~F.col("is_train")), fits)
 
 
 def score_linear(spark: SparkSession, root: str) -> DataFrame:
-    return _score_linear(_prepared(spark, root)).select("series", "id", "label", "prediction")
+    return _scored_linear(spark, root).select("series", "id", "label", "prediction")
 
 
 def linear_test_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return Mo.regression_metrics(_score_linear(_prepared(spark, root)))
+    return Mo.regression_metrics(_scored_linear(spark, root))
 
 
 def band_thresholds(spark: SparkSession, root: str) -> DataFrame:
-    return Mo.band_thresholds(_score_linear(_prepared(spark, root)))
+    return Mo.band_thresholds(_scored_linear(spark, root))
 
 
 def band_thresholds_approx(spark: SparkSession, root: str) -> DataFrame:
-    return Mo.band_thresholds(_score_linear(_prepared(spark, root)), exact=False)
+    return Mo.band_thresholds(_scored_linear(spark, root), exact=False)
 
 
 def linear_band_assignments(spark: SparkSession, root: str) -> DataFrame:
-    scored = _score_linear(_prepared(spark, root))
+    scored = _scored_linear(spark, root)
     return Mo.assign_bands(scored, Mo.band_thresholds(scored))
 
 
 def linear_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    scored = _score_linear(_prepared(spark, root))
+    scored = _scored_linear(spark, root)
     thresholds = Mo.band_thresholds(scored)
     models = thresholds.select("series", F.lit(Fc.LINEAR).alias("model"))
     return Mo.confusion_matrix(Mo.assign_bands(scored, thresholds), models)
 
 
 def future_grid(spark: SparkSession, root: str) -> DataFrame:
-    return Mo.future_grid(_prepared(spark, root)).select("series", F.col("step").cast("int").alias("step"),
-                                                         "forecast_time")
+    last = Se.eligible_summary(*_readings(spark, root)).where("eligible").select("series", "last")
+    return Mo.grid_from_last(last).select("series", F.col("step").cast("int").alias("step"), "forecast_time")
 
 
 def linear_forecast_run(spark: SparkSession, root: str) -> DataFrame:
-    prepared = _prepared(spark, root)
-    fits = Mo.fit_linear(prepared.where("is_train"))
-    return Mo.linear_forecast(fits, Mo.future_grid(prepared))
+    """24 hourly least-squares forecasts per eligible series: two passes over the readings (the
+    statistics, then one aggregation giving the fit and the last cleaned time)."""
+    grid = Mo.grid_from_last(_eligible_fits(spark, root).select("series", "last", "slope", "intercept"))
+    return grid.select("series", F.col("step").cast("int").alias("step"), "forecast_time",
+                       Mo.line(F.col("slope"), F.col("intercept"), F.col("forecast_seconds")).alias("prediction"))
 
 
 def device_linear_forecast(spark: SparkSession, root: str, min_table_rows: int = 10, min_clean_rows: int = 5) -> DataFrame:
-    """Per device and series: clean within the device, fit a line on its training rows, forecast."""
+    """Per device and series: clean within the device, fit a line on its training rows, forecast.
+
+    Grouped by (series, device), so the work partitions by device; per-device statistics are
+    joined back without a broadcast hint, since their size grows with the fleet.
+    """
     distance, air, sound = _readings(spark, root)
     keys = ["series", "device"]
     series = Se.build_series(distance, air, sound, with_device=True)
-    big_tables = (distance.select(F.lit(DISTANCE.code).alias("family")).unionByName(air.select(F.lit(AIR.code).alias("family")))
-                  .unionByName(sound.select(F.lit(SOUND.code).alias("family")))
-                  .groupBy("family").count().where(F.col("count") >= min_table_rows).select("family"))
-    fam_of = F.split(F.col("series"), "_")[0]
-    series = series.withColumn("family", fam_of).join(F.broadcast(big_tables), "family", "left_semi").drop("family")
-    clean = Se.remove_outliers(series, keys)
-    enough = clean.groupBy(*keys).count().where(F.col("count") >= min_clean_rows).select(*keys)
-    clean = clean.join(enough, [clean[k].eqNullSafe(enough[k]) for k in keys], "left_semi")
-    clean = Se.split_train_test(clean)
-    fits = Mo.fit_linear(clean.where("is_train"), keys)
-    grid = Mo.future_grid(clean, keys)
-    joined = grid.join(fits, [grid[k].eqNullSafe(fits[k]) for k in keys], "inner")
-    return joined.select(grid["series"], grid["device"], F.col("step").cast("int").alias("step"), "forecast_time",
-                         Mo.line(F.col("slope"), F.col("intercept"), F.col("forecast_seconds")).alias("prediction"))
+    big = (Se.table_rows(distance, air, sound).where(F.col("table_rows") >= min_table_rows)
+           .join(F.broadcast(Se.series_catalog(spark)), "source_table").select("series"))
+    series = series.join(F.broadcast(big), "series", "inner")  # at most the eight series keys
+    summary = Se.clean_summary(series, keys).where((F.col("clean_rows") >= min_clean_rows) & (F.col("train_rows") > 0))
+    grid = Mo.grid_from_last(summary.select(*keys, "last", "slope", "intercept"), keys)
+    return grid.select("series", "device", F.col("step").cast("int").alias("step"), "forecast_time",
+                       Mo.line(F.col("slope"), F.col("intercept"), F.col("forecast_seconds")).alias("prediction"))
 
 
 # ---- tree models and the full run -----------------------------------------------------------
