@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 _BARE_NONFINITE = (
     r'(-?Infinity|NaN)(?=(?:[^"\\]++|\\.)*+(?:"(?:[^"\\]++|\\.)*+"(?:[^"\\]++|\\.)*+)*+$)'
 )
-_MARKER = "\u0000"
 _JSON_WS_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -45,14 +44,6 @@ def get(msg: Column, path: str) -> Column:
     return F.try_variant_get(msg, path, "variant")
 
 
-def is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-
-
-def is_json_null(v: Column) -> Column:
-    return F.is_variant_null(v)
-
-
 def is_string(v: Column) -> Column:
     return F.startswith(F.to_json(v), F.lit('"'))
 
@@ -61,26 +52,9 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def is_nonfinite(v: Column) -> Column:
-    """A bare NaN or Infinity number in the original message."""
-    return is_string(v) & F.startswith(as_string(v), F.lit(_MARKER))
-
-
-def stored_text(v: Column, absent: str | None) -> Column:
-    """How a reading table stores a JSON value: a string as is, other values as JSON text.
-
-    `absent` is stored when the key is missing; a JSON null is stored as SQL NULL.
-    """
-    absent_value = F.lit(absent).cast("string")
-    return (F.when(v.isNull(), absent_value)
-            .when(is_json_null(v), F.lit(None).cast("string"))
-            .when(is_string(v), as_string(v))
-            .otherwise(F.to_json(v)))
-
-
 def string_or_null(v: Column) -> Column:
     """The JSON string as is; null when absent, null or not a string."""
-    return F.when(v.isNotNull() & ~is_json_null(v) & is_string(v), as_string(v))
+    return F.when(v.isNotNull() & ~F.is_variant_null(v) & is_string(v), as_string(v))
 
 
 def holds_value(text: Column) -> Column:
@@ -88,23 +62,11 @@ def holds_value(text: Column) -> Column:
     return text.isNotNull() & (text != "") & (F.lower(text) != "null")
 
 
-def is_truthy(v: Column) -> Column:
-    """Truthiness of a JSON value: absent, null, '', 0, false, [] and {} are false."""
-    js = F.to_json(v)
-    zero = ~F.startswith(js, F.lit('"')) & (js.try_cast("double") == 0)
-    return v.isNotNull() & ~is_json_null(v) & ~js.isin('""', "false", "[]", "{}") & ~F.coalesce(zero, F.lit(False))
-
-
 def restore_nonfinite(json_text: Column) -> Column:
     """JSON text with the markers of bare NaN and Infinity turned back into bare tokens."""
     return F.regexp_replace(json_text, F.lit('"\\\\u0000(-?Infinity|NaN)"'), F.lit("$1"))
 
 
-def string_variant(text: Column) -> Column:
-    """A SQL string as a JSON string variant."""
-    return text.cast("variant")
-
-
 # ---- tests on a value's JSON text ------------------------------------------------------------
 # A value serialised once with to_json answers every type question with a string test, which
 # keeps the generated code small and avoids repeated conversions.  `js` is SQL NULL when the key

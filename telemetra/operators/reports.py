@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.families import AIR, BANDS, DISTANCE, SOUND, Family
+from telemetra.families import BANDS, DISTANCE, SOUND, Family
 from telemetra.functions.numbers import decimal_number
 
 MIN_N, MAX_N = 10, 500
@@ -176,5 +176,3 @@ def band_accuracy(cells: DataFrame) -> DataFrame:
     acc = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(F.col("correct") * 100.0 / F.col("total"))
     return agg.withColumn("accuracy", acc)
 
-
-FAMILY_FOR_REPORT = {"distance": DISTANCE, "air": AIR, "sound": SOUND}

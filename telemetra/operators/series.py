@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.families import AIR, DISTANCE, FAMILIES, SERIES_KEYS, SOUND, Family
+from telemetra.families import AIR, DISTANCE, FAMILIES, SOUND, Family
 from telemetra.functions.numbers import decimal_number
 
 SERIES_COLUMNS = ["series", "id", "timestamp_num", "label"]
@@ -100,8 +100,15 @@ def is_train(id_col: Column, seed: int = 42, train_percent: int = 80) -> Column:
     return bucket < train_percent
 
 
-def split_train_test(clean: DataFrame, seed: int = 42, train_percent: int = 80) -> DataFrame:
-    """Cleaned rows with `is_train`."""
+def split_train_test(clean: DataFrame, seed: int = 42, train_percent: int = 80, method: str = "hash") -> DataFrame:
+    """Cleaned rows with `is_train`.
+
+    `method="hash"` (default) uses the id hash of `is_train`.  `method="random"` draws a seeded
+    uniform number per row, as a random split does; it is repeatable only for the same
+    partitioning of the input.
+    """
+    if method == "random":
+        return clean.withColumn("is_train", F.rand(seed) < train_percent / 100.0)
     return clean.withColumn("is_train", is_train(F.col("id"), seed, train_percent))
 
 
@@ -136,11 +143,15 @@ def clean_summary(series: DataFrame, keys: list[str] | None = None, k: float = 3
 
 
 def eligible_summary(distance: DataFrame, air: DataFrame, sound: DataFrame, min_table_rows: int = 10,
-                     min_clean_rows: int = 5, seed: int = 42) -> DataFrame:
+                     min_clean_rows: int = 5, seed: int = 42, series: DataFrame | None = None) -> DataFrame:
     """One row per series of the catalog: table, series and clean row counts, `eligible`, and the
-    linear-fit terms and last cleaned time of its cleaned rows (null when it has none)."""
+    linear-fit terms and last cleaned time of its cleaned rows (null when it has none).
+
+    Pass `series` when build_series is already computed (or checkpointed) to reuse it.
+    """
     spark = distance.sparkSession
-    series = build_series(distance, air, sound)
+    if series is None:
+        series = build_series(distance, air, sound)
     stats = series_stats(series)
     summary = clean_summary(series, seed=seed)
     out = (series_catalog(spark)
@@ -164,16 +175,17 @@ def eligible_series(distance: DataFrame, air: DataFrame, sound: DataFrame, min_t
 
 
 def prepared_series(distance: DataFrame, air: DataFrame, sound: DataFrame, min_table_rows: int = 10,
-                    min_clean_rows: int = 5, seed: int = 42) -> DataFrame:
+                    min_clean_rows: int = 5, seed: int = 42, series: DataFrame | None = None) -> DataFrame:
     """Cleaned rows of the eligible series with `is_train`: the input of every model."""
-    series = build_series(distance, air, sound)
+    if series is None:
+        series = build_series(distance, air, sound)
     clean = split_train_test(remove_outliers(series), seed)
-    ok = (eligible_summary(distance, air, sound, min_table_rows, min_clean_rows, seed)
+    ok = (eligible_summary(distance, air, sound, min_table_rows, min_clean_rows, seed, series=series)
           .where("eligible").select("series"))
     # An inner join with the (at most eight) eligible keys; a semi-join would be pushed into each
     # branch of the series union, copying the eligibility plan three times.
     return clean.join(F.broadcast(ok), "series", "inner")
 
 
-__all__ = ["SERIES_KEYS", "build_series", "series_stats", "remove_outliers", "outlier_counts",
+__all__ = ["build_series", "series_stats", "remove_outliers", "outlier_counts",
            "split_train_test", "eligible_series", "eligible_summary", "prepared_series", "is_train"]

@@ -18,3 +18,15 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a stored table; filters and projections applied later reach the Parquet reader."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Scan a table of a relational store; with a numeric partition column and its bounds the scan
+    is split into `num_partitions` parallel range queries instead of one connection."""
+    props = dict(properties or {})
+    if partition_column is not None:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)

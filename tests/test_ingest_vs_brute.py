@@ -90,3 +90,37 @@ def test_counts_match(case):
         routed = len(brute["claims"][fam.code])
         stored = len(brute["readings"][fam.code])
         assert got[fam.code] == (routed, stored, routed - stored)
+
+
+@pytest.fixture(scope="module")
+def raw_case(spark, data_dir):
+    path = os.path.join(data_dir, "odd", "sensor_messages.parquet")
+    msgs = spark.read.parquet(path)
+    rows = [r.asDict() for r in msgs.select("topic_partition", "msg_offset", "value").collect()]
+    return msgs, rows
+
+
+@pytest.mark.parametrize("fam", FAMILIES, ids=lambda f: f.code)
+def test_route_matches(raw_case, fam):
+    msgs, rows = raw_case
+    got = {(r[0], r[1]) for r in M.route(msgs, fam).collect()}
+    want = set()
+    for r in rows:
+        o = B.parse(r["value"])
+        if o is not None and B.claims(o, fam.code):
+            want.add((r["topic_partition"], r["msg_offset"]))
+    assert got == want
+
+
+def test_parse_messages_keys_match(raw_case):
+    msgs, rows = raw_case
+    got = {(r[0], r[1]): (list(r[2]), None if r[3] is None else list(r[3])) for r in M.parse_messages(msgs).collect()}
+    want = {}
+    for r in rows:
+        o = B.parse(r["value"])
+        if o is None:
+            continue
+        obj = o.get("object")
+        want[(r["topic_partition"], r["msg_offset"])] = (
+            sorted(o), sorted(obj) if isinstance(obj, dict) else None)
+    assert got == want
