@@ -91,13 +91,20 @@ def regression_metrics(scored: DataFrame, keys: list[str] | None = None) -> Data
 
 
 def band_thresholds(scored: DataFrame, keys: list[str] | None = None, exact: bool = True,
-                    accuracy: int = 1000) -> DataFrame:
+                    accuracy: int = 1000, method: str = "sort") -> DataFrame:
     """The 33rd and 66th percentiles of the test labels per key.
 
-    Exact (interpolated) by default.  `exact=False` uses a quantile sketch whose rank error is at
-    most n/accuracy, for test sets too large to hold a key's distinct labels in one task.
+    Exact (interpolated) by default, computed by a distributed sort (`exact_quantiles`) so that no
+    task holds all labels of a key; `method="aggregate"` uses Spark's exact percentile aggregate
+    instead, which is faster on small data but keeps each key's distinct labels in one buffer.
+    `exact=False` uses a quantile sketch whose rank error is at most n/accuracy.
     """
     keys = keys or ["series"]
+    if exact and method == "sort":
+        from telemetra.operators.ordering import exact_quantiles
+
+        q = exact_quantiles(scored, keys, "label", [0.33, 0.66])
+        return q.select(*keys, F.col("q0").alias("p33"), F.col("q1").alias("p66"))
     if exact:
         p = F.percentile(F.col("label"), F.array(F.lit(0.33), F.lit(0.66)))
     else:

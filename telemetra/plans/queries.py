@@ -310,6 +310,16 @@ def forecast_run(spark: SparkSession, root: str, run_id: str | None = None, gene
     return out["forecasts"]
 
 
+def forecast_status(spark: SparkSession, root: str, run_id: str | None = None,
+                    generated_at: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Per series of a forecast run: the candidates scored, the winner, and the outcome (forecast,
+    no valid R², or skipped for lack of data), so a missing forecast is explained."""
+    run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
+    out = Fc.run_forecast(*_readings(spark, root), run_id=run_id, generated_at=resolve_now(generated_at),
+                          store=store or _job_store(spark, "forecast"))
+    return out["status"].select("series", F.array_sort("scored_models").alias("scored_models"), "winner", "status")
+
+
 def select_best_model(spark: SparkSession, root: str) -> DataFrame:
     return Mo.select_best_model(read_table(spark, root, "model_metrics"))
 
