@@ -107,7 +107,7 @@ def forecast_series(forecasts: DataFrame, series: str = "EM310") -> DataFrame:
 
     rows = forecasts.where(F.col("series") == F.lit(series)).select("run_id", "forecast_time", "prediction", "model")
     return number_rows(rows, [F.col("forecast_time").asc(), F.col("run_id").asc()]).select(
-        "pos", "run_id", "forecast_time", "prediction", "model")
+        F.col("pos").cast("int").alias("pos"), "run_id", "forecast_time", "prediction", "model")
 
 
 def forecast_summary(forecasts: DataFrame) -> DataFrame:

@@ -143,3 +143,33 @@ def test_approx_thresholds_within_rank_error(spark):
         hi = xs[min(n - 1, math.ceil((n - 1) * p + 0.01 * n))]
         assert lo <= v <= hi
     assert got["p33"] <= got["p66"]
+
+
+def test_number_rows_dense_with_a_large_copy_group(spark):
+    from telemetra.operators.ordering import number_rows
+
+    rows = [(5, "same")] * 3000 + [(i, f"r{i}") for i in range(200)]  # one key holds most rows
+    df = spark.createDataFrame(rows, "k int, v string").repartition(6)
+    out = number_rows(df, [F.col("k").asc(), F.col("v").asc()]).collect()
+    assert sorted(r["pos"] for r in out) == list(range(1, len(rows) + 1))
+    by_pos = sorted(out, key=lambda r: r["pos"])
+    assert [(r["k"], r["v"]) for r in by_pos] == sorted(rows)
+
+
+def test_exact_quantiles_match_interpolated_positions(spark):
+    from telemetra.operators.ordering import exact_quantiles
+
+    data = {"A": [float((i * 37) % 101) for i in range(503)], "B": [7.0], "C": [1.0, 1.0, 1.0, 9.0]}
+    rows = [(k, v) for k, vs in data.items() for v in vs]
+    got = {r["s"]: (r["q0"], r["q1"]) for r in exact_quantiles(spark.createDataFrame(rows, "s string, x double"),
+                                                               ["s"], "x", [0.33, 0.66]).collect()}
+
+    def q(xs, p):
+        xs = sorted(xs)
+        h = (len(xs) - 1) * p
+        lo = math.floor(h)
+        hi = min(lo + 1, len(xs) - 1)
+        return xs[lo] + (h - lo) * (xs[hi] - xs[lo])
+
+    for k, xs in data.items():
+        assert got[k] == (pytest.approx(q(xs, 0.33)), pytest.approx(q(xs, 0.66)))
