@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from telemetra.families import FAMILIES
 from telemetra.functions.times import resolve_now
-from telemetra.plans.ingest import READING_TARGETS, run_batch, stored_counts
+from telemetra.plans.ingest import run_batch, stored_counts
 from telemetra.plans.sinks import FolderSink
 
 log = logging.getLogger(__name__)
@@ -32,10 +32,9 @@ def batch_handler(readings_sink, documents_sink, now: dt.datetime, staging_root:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        run_batch(batch, readings_sink, documents_sink, now, int(batch_id), staging_root, attempts, delay)
-        counts = {t: readings_sink.read(t, int(batch_id)).count() for t in READING_TARGETS}
+        report = run_batch(batch, readings_sink, documents_sink, now, int(batch_id), staging_root, attempts, delay)
         log.info("micro-batch %d stored %s", batch_id,
-                 ", ".join(f"{f.code}={counts[f.table]}" for f in FAMILIES))
+                 ", ".join(f"{f.code}={report[f.table]['rows']}" for f in FAMILIES))
 
     return handle
 
