@@ -190,10 +190,6 @@ def device_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- linear model ---------------------------------------------------------------------------
 
-def _prepared(spark: SparkSession, root: str) -> DataFrame:
-    return Se.prepared_series(*_readings(spark, root))
-
-
 def _eligible_fits(spark: SparkSession, root: str) -> DataFrame:
     summary = Se.eligible_summary(*_readings(spark, root))
     return summary.where(F.col("eligible") & (F.col("train_rows") > 0))
