@@ -16,23 +16,23 @@ ISO_PATTERN = (
 def iso_epoch_seconds(text: Column) -> Column:
     """Epoch seconds (UTC) of ISO-8601 text, rounded to the nearest second with halves up.
 
-    Null when the text is null, does not match the pattern, or names an impossible date.
+    Null when the text is null, does not match the pattern, or names an impossible date.  One
+    pattern test validates the text; the fields then sit at fixed positions (date and time in the
+    first 19 characters, an optional fraction after a '.', an optional zone at the end).
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
-
-    base = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(2,0)"), F.lit("UTC"),
-    )
-    zone = part(8)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
-        * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
-    )
-    round_up = F.when(F.substring(part(7), 1, 1) >= F.lit("5"), 1).otherwise(0)
+    def digits(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
+
+    base = F.try_make_timestamp(digits(1, 4), digits(6, 2), digits(9, 2), digits(12, 2), digits(15, 2),
+                                F.substring(text, 18, 2).cast("decimal(2,0)"), F.lit("UTC"))
+    tail = F.substring(text, -6, 6)
+    has_offset = (F.length(text) >= 25) & F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
+    offset = F.when(has_offset, F.when(F.substring(tail, 1, 1) == "-", -1).otherwise(1)
+                    * (F.substring(tail, 2, 2).cast("int") * 3600 + F.substring(tail, 5, 2).cast("int") * 60)
+                    ).otherwise(F.lit(0))
+    round_up = F.when((F.substring(text, 20, 1) == ".") & (F.substring(text, 21, 1) >= F.lit("5")), 1).otherwise(0)
     seconds = F.unix_seconds(base) - offset + round_up
-    return F.when(text.rlike(ISO_PATTERN) & base.isNotNull(), seconds)
+    return F.when(text.rlike(ISO_PATTERN), seconds)
 
 
 def iso_timestamp(text: Column) -> Column:

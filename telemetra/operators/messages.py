@@ -156,8 +156,9 @@ def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id
     """One row per message with what every ingest output is computed from.
 
     Columns: the position; `problem` (why no family can use the message, else null); the
-    envelope columns of `with_envelope`; a claim flag `<code>_claim` per family; and the job's
-    clock `_now` (epoch seconds) and `_batch_id`.  The per-family reading, reason and document
+    envelope columns of `with_envelope`; a claim flag `<code>_claim` per family; the event time
+    parsed once (`_time_epoch`, null when absent or not ISO-8601); and the job's clock `_now`
+    (epoch seconds) and `_batch_id`.  The per-family reading, reason and document
     expressions are evaluated by the outputs that need them (`readings`, `documents`,
     `rejects`, ...), so each output's projection stays small.
     """
@@ -169,6 +170,7 @@ def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id
     claim_cols = [(F.col("msg").isNotNull() & claims(fam)).alias(f"{fam.code}_claim") for fam in FAMILIES]
     keep = [c for c in env.columns if c not in ("problem", "msg")]
     return env.select(*keep, problem.alias("problem"), F.col("msg").isNotNull().alias("_parsed"), *claim_cols,
+                      iso_epoch_seconds(_str_at("$.time")).alias("_time_epoch"),
                       F.lit(now_epoch(now)).cast("long").alias("_now"), F.lit(now_iso(now)).alias("_now_iso"),
                       F.lit(batch_id).cast("long").alias("_batch_id"))
 
@@ -176,7 +178,7 @@ def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id
 def _time_value() -> tuple[Column, Column]:
     """(stored time, time is invalid) for a message's `time` member."""
     t = _at("$.time")
-    seconds = iso_epoch_seconds(_str_at("$.time"))
+    seconds = F.col("_time_epoch")
     stored = (F.when(t.isNull(), F.col("_now"))
               .when(J.js_is_null(t), F.lit(None).cast("long"))
               .otherwise(seconds))
@@ -291,7 +293,7 @@ def unrouted(staged: DataFrame) -> DataFrame:
     keep = F.col("_parsed") & F.col("problem").isNull() & ~claimed
     return _rows_where(staged, keep, [
         *[F.col(c) for c in POSITION],
-        F.timestamp_seconds(iso_epoch_seconds(_str_at("$.time"))).alias("time"),
+        F.timestamp_seconds(F.col("_time_epoch")).alias("time"),
         F.when(F.col("_dev_obj"), _str_at("$.deviceInfo.deviceName")).alias("device_name"),
         F.when(F.col("_dev_obj"), _str_at("$.deviceInfo.tenantName")).alias("tenant_name"),
         _str_at("$.deviceInfo.tags.Address").alias("Address"),

@@ -130,15 +130,24 @@ def _mean_of_numbers(c: str) -> Column:
     return F.avg(F.when(~F.isnan(c), F.col(c)))
 
 
-def compare_models(metrics: DataFrame) -> DataFrame:
-    """Per series and model over the whole history: evaluations and mean R², RMSE and MAE."""
+def compare_models(metrics: DataFrame, series: str | None = None) -> DataFrame:
+    """Per series and model over the whole history: evaluations and mean R², RMSE and MAE,
+    optionally for one series."""
+    if series is not None:
+        metrics = metrics.where(F.col("series") == F.lit(series))
     return metrics.groupBy("series", "model").agg(
         F.count(F.lit(1)).alias("evaluations"), _mean_of_numbers("r2").alias("mean_r2"),
         _mean_of_numbers("rmse").alias("mean_rmse"), _mean_of_numbers("mae").alias("mean_mae"))
 
 
-def evaluated_series(cells: DataFrame) -> DataFrame:
-    """Sorted distinct series that have a stored confusion matrix."""
+def evaluated_series(cells: DataFrame, series: str | None = None) -> DataFrame:
+    """Sorted distinct series that have a stored confusion matrix, optionally only the given one.
+
+    The distinct series are few (one per metric), so they are numbered with a one-partition
+    window after the distinct.
+    """
+    if series is not None:
+        cells = cells.where(F.col("series") == F.lit(series))
     distinct = cells.select("series").distinct()
     return _numbered(distinct, [F.col("series").asc()]).select("pos", "series")
 

@@ -382,12 +382,12 @@ def metrics_history(spark: SparkSession, root: str, head: int = 20, series: str
     return R.metrics_history(read_table(spark, root, "model_metrics"), head, series)
 
 
-def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    return R.compare_models(read_table(spark, root, "model_metrics"))
+def compare_models(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:
+    return R.compare_models(read_table(spark, root, "model_metrics"), series)
 
 
-def evaluated_series(spark: SparkSession, root: str) -> DataFrame:
-    return R.evaluated_series(read_table(spark, root, "confusion_cells"))
+def evaluated_series(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:
+    return R.evaluated_series(read_table(spark, root, "confusion_cells"), series)
 
 
 def latest_confusion(spark: SparkSession, root: str) -> DataFrame:

@@ -173,3 +173,16 @@ def test_exact_quantiles_match_interpolated_positions(spark):
 
     for k, xs in data.items():
         assert got[k] == (pytest.approx(q(xs, 0.33)), pytest.approx(q(xs, 0.66)))
+
+
+def test_report_series_filters(spark, data_dir):
+    import os
+
+    from telemetra.plans import queries as Q
+
+    folder = os.path.join(data_dir, "sf0.001")
+    all_series = [r["series"] for r in Q.evaluated_series(spark, folder).collect()]
+    one = Q.evaluated_series(spark, folder, series=all_series[-1]).collect()
+    assert [(r["pos"], r["series"]) for r in one] == [(1, all_series[-1])]
+    cm = Q.compare_models(spark, folder, series="EM310").select("series").distinct().collect()
+    assert [r[0] for r in cm] in ([], ["EM310"])
