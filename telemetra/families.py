@@ -43,6 +43,8 @@ class Family:
     display: tuple[str, ...]  # report columns besides pos, id and time
     display_numeric: tuple[str, ...]  # report columns read as numbers
     display_required: tuple[str, ...]  # numeric columns a report row needs
+    nonfinite_checked: tuple[str, ...] | None = None  # columns where a bare NaN rejects; None: all stored
+
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -79,6 +81,7 @@ DISTANCE = Family(
     display=("device_name", "distance", "status"),
     display_numeric=("distance",),
     display_required=("distance",),
+    nonfinite_checked=("distance", "status"),
 )
 
 AIR = Family(

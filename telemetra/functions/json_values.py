@@ -93,6 +93,7 @@ def js_stored_text(js: Column, s: Column, absent: str | None) -> Column:
     """Stored text from JSON text `js` and the string value `s` (set for strings only)."""
     return (F.when(js.isNull(), F.lit(absent).cast("string"))
             .when(js_is_null(js), F.lit(None).cast("string"))
+            .when(js_is_nonfinite(js), F.substring(s, 2, 16))
             .when(js_is_string(js), s)
             .otherwise(js))
 

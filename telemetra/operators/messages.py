@@ -218,8 +218,9 @@ def family_reason(family: Family) -> Column:
     for h in held[1:]:
         value_ok = (value_ok & h) if family.require_all else (value_ok | h)
     nonfinite = F.lit(False)
-    for p in paths.values():
-        nonfinite = nonfinite | F.coalesce(J.js_is_nonfinite(_at(p)), F.lit(False))
+    checked = family.nonfinite_checked or tuple(paths)
+    for c in checked:
+        nonfinite = nonfinite | F.coalesce(J.js_is_nonfinite(_at(paths[c])), F.lit(False))
     ident = _at(paths[family.identity])
     reason = F.when(F.col("_dev_present") & ~F.col("_dev_obj"), F.lit("deviceInfo is not an object"))
     reason = reason.when(F.col("_tags_present") & ~F.col("_tags_obj"), F.lit("tags is not an object"))
@@ -257,7 +258,8 @@ def family_document(family: Family) -> Column:
         members.append(F.when(keep, _member(name, js)))
     for name in family.doc_metrics:
         members.append(F.when(J.holds_value(text[name]), _member(name, _at(paths[name]))))
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    doc = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    return F.when(F.contains(doc, F.lit("\\u0000")), J.restore_nonfinite(doc)).otherwise(doc)
 
 
 def _stored(family: Family) -> Column:

@@ -122,7 +122,8 @@ def reading(o, fam, now_secs):
            "Location": get(o, "deviceInfo", "tags", "Location")}
     for f, _ in fields:
         raw[f] = get(o, "object", f)
-    if any(nonfinite(v) for v in raw.values()):
+    checked = ("distance", "status") if fam == "EM310" else tuple(raw)
+    if any(nonfinite(raw[c]) for c in checked):
         return None, "nonfinite"
     row = {"time": secs, ident_col: text(ident, ""), "Address": text(raw["Address"], ""),
            "Location": text(raw["Location"], "")}

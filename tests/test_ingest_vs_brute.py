@@ -124,3 +124,33 @@ def test_parse_messages_keys_match(raw_case):
         want[(r["topic_partition"], r["msg_offset"])] = (
             sorted(o), sorted(obj) if isinstance(obj, dict) else None)
     assert got == want
+
+
+def test_bare_nonfinite_edge_cases(spark):
+    # Made up for the test: messages with bare NaN / Infinity in various places.
+    values = [
+        '{"time":"2026-01-01T00:00:00Z","deviceInfo":{"deviceName":NaN},"object":{"distance":5,"status":"ok"}}',
+        '{"time":"2026-01-01T00:00:00Z","object":{"distance":NaN,"status":"ok"}}',
+        '{"time":"2026-01-01T00:00:00Z","object":{"co2":1,"battery":-Infinity}}',
+        '{"time":"2026-01-01T00:00:00Z","object":{"LAeq":Infinity}}',
+        '{"time":"2026-01-01T00:00:00Z","object":{"Distance":NaN,"note":"NaN, Infinity"}}',
+        '{"object":{"distance":-NaN,"status":"ok"}}',
+    ]
+    rows = [(0, i, v.encode()) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "topic_partition int, msg_offset long, value binary")
+    brute = B.ingest([{"topic_partition": a, "msg_offset": b, "value": c} for a, b, c in rows], NOW, 1)
+    staged = M.stage_messages(msgs, NOW, 1)
+    for fam in FAMILIES:
+        got = {(r[0], r[1]): r.asDict() for r in M.readings(staged, fam).collect()}
+        want = brute["readings"][fam.code]
+        assert set(got) == set(want), fam.code
+        for pos, row in want.items():
+            assert all(_norm(got[pos][c]) == _norm(row[c]) for c in fam.columns), (pos, got[pos], row)
+        docs = {(r[0], r[1]): r[2] for r in M.documents(staged, fam).collect()}
+        for pos, doc in brute["documents"][fam.code].items():
+            assert json.dumps(json.loads(docs[pos]), sort_keys=True) == json.dumps(doc, sort_keys=True)
+    assert {(r[0], r[1], r[2]) for r in M.rejects(staged).collect()} == brute["rejects"]
+    got_unrouted = {(r[0], r[1]): json.loads(r["data_json"]) for r in M.unrouted(staged).collect()}
+    assert set(got_unrouted) == set(brute["unrouted"])
+    for pos, u in brute["unrouted"].items():
+        assert json.dumps(got_unrouted[pos], sort_keys=True) == json.dumps(u["data_json"], sort_keys=True)
