@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _BARE_NONFINITE = (
     r'(-?Infinity|NaN)(?=(?:[^"\\]++|\\.)*+(?:"(?:[^"\\]++|\\.)*+"(?:[^"\\]++|\\.)*+)*+$)'
 )
-_JSON_WS_OBJECT_START = r"^[ \t\n\r]*\{"
+_JSON_WS_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -27,11 +27,14 @@ def parse_json_object(text: Column) -> Column:
 
     Duplicate keys keep their last value (the session must allow duplicate keys, see
     `allow_duplicate_keys`).  Bare NaN and Infinity are accepted as numbers and kept as markers.
+    The text must start with '{' and end with '}' (white space around allowed): the parser stops
+    after the first value, so this rejects an object followed by other text.  An object followed
+    by a second object is not detected.
     """
     first = F.try_parse_json(text)
     marked = F.regexp_replace(text, F.lit(_BARE_NONFINITE), F.lit('"\\\\u0000$1"'))
     parsed = F.when(first.isNotNull(), first).when(text.rlike("NaN|Infinity"), F.try_parse_json(marked))
-    return F.when(text.rlike(_JSON_WS_OBJECT_START), parsed)
+    return F.when(text.rlike(_JSON_WS_OBJECT), parsed)
 
 
 def allow_duplicate_keys(spark) -> None:
