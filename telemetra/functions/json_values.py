@@ -22,6 +22,16 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def parse_json_object_marked(text: Column) -> tuple[Column, Column]:
+    """(parsed object, whether bare NaN/Infinity markers were inserted); see parse_json_object.
+
+    Only a message that needed the fallback can hold markers, so a genuine string that happens
+    to start with a NUL character is never taken for one.
+    """
+    first = F.try_parse_json(text)
+    return parse_json_object(text), first.isNull() & text.rlike("NaN|Infinity")
+
+
 def parse_json_object(text: Column) -> Column:
     """Text holding one JSON object, as a VARIANT; null when it is not one.
 
@@ -87,16 +97,17 @@ def js_is_object(js: Column) -> Column:
     return F.startswith(js, F.lit("{"))
 
 
-def js_is_nonfinite(js: Column) -> Column:
-    """The JSON text of a marker left by a bare NaN or Infinity."""
-    return F.startswith(js, F.lit('"\\u0000'))
+def js_is_nonfinite(js: Column, marked: Column) -> Column:
+    """The JSON text of a marker left by a bare NaN or Infinity, in a message with markers."""
+    return marked & js.isin('"\\u0000NaN"', '"\\u0000Infinity"', '"\\u0000-Infinity"')
 
 
-def js_stored_text(js: Column, s: Column, absent: str | None) -> Column:
-    """Stored text from JSON text `js` and the string value `s` (set for strings only)."""
+def js_stored_text(js: Column, s: Column, absent: str | None, marked: Column) -> Column:
+    """Stored text from JSON text `js` and the string value `s` (set for strings only); a bare
+    NaN or Infinity (in a message with markers) is stored as its token."""
     return (F.when(js.isNull(), F.lit(absent).cast("string"))
             .when(js_is_null(js), F.lit(None).cast("string"))
-            .when(js_is_nonfinite(js), F.substring(s, 2, 16))
+            .when(js_is_nonfinite(js, marked), F.substring(s, 2, 16))
             .when(js_is_string(js), s)
             .otherwise(js))
 

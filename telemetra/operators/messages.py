@@ -43,12 +43,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     J.allow_duplicate_keys(messages.sparkSession)
     messages = spread(messages.select(*POSITION, "value"))
     text = J.decode_utf8(F.col("value"))
-    msg = J.parse_json_object(F.col("_text"))
+    msg, marked = J.parse_json_object_marked(F.col("_text"))
     problem = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(_EMPTY))
                .when(F.col("_text").isNull(), F.lit(_BAD_UTF8))
                .when(F.col("msg").isNull(), F.lit(_BAD_JSON)))
     return (messages.select(*POSITION, "value").withColumn("_text", text)
-            .withColumn("msg", msg).withColumn("problem", problem).drop("_text", "value"))
+            .withColumn("msg", msg).withColumn("_marked", F.coalesce(marked, F.lit(False)))
+            .withColumn("problem", problem).drop("_text", "value"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -202,7 +203,8 @@ def family_text(family: Family) -> dict[str, Column]:
     paths = _paths(family)
     absent = {family.identity: "", "Address": "", "Location": ""}
     absent.update({f.name: f.absent for f in family.fields})
-    text = {c: J.js_stored_text(_at(p), _str_at(p), absent[c]) for c, p in paths.items()}
+    marked = F.col("_marked")
+    text = {c: J.js_stored_text(_at(p), _str_at(p), absent[c], marked) for c, p in paths.items()}
     if family.upper_identity:
         text[family.identity] = F.upper(text[family.identity])
     text["time"] = _time_value()[0]
@@ -220,7 +222,7 @@ def family_reason(family: Family) -> Column:
     nonfinite = F.lit(False)
     checked = family.nonfinite_checked or tuple(paths)
     for c in checked:
-        nonfinite = nonfinite | F.coalesce(J.js_is_nonfinite(_at(paths[c])), F.lit(False))
+        nonfinite = nonfinite | F.coalesce(J.js_is_nonfinite(_at(paths[c]), F.col("_marked")), F.lit(False))
     ident = _at(paths[family.identity])
     reason = F.when(F.col("_dev_present") & ~F.col("_dev_obj"), F.lit("deviceInfo is not an object"))
     reason = reason.when(F.col("_tags_present") & ~F.col("_tags_obj"), F.lit("tags is not an object"))
@@ -259,7 +261,7 @@ def family_document(family: Family) -> Column:
     for name in family.doc_metrics:
         members.append(F.when(J.holds_value(text[name]), _member(name, _at(paths[name]))))
     doc = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    return F.when(F.contains(doc, F.lit("\\u0000")), J.restore_nonfinite(doc)).otherwise(doc)
+    return F.when(F.col("_marked"), J.restore_nonfinite(doc)).otherwise(doc)
 
 
 def _stored(family: Family) -> Column:
@@ -300,7 +302,8 @@ def unrouted(staged: DataFrame) -> DataFrame:
         F.when(F.col("_dev_obj"), _str_at("$.deviceInfo.tenantName")).alias("tenant_name"),
         _str_at("$.deviceInfo.tags.Address").alias("Address"),
         _str_at("$.deviceInfo.tags.Location").alias("Location"),
-        J.restore_nonfinite(F.to_json(F.col("_object"))).alias("data_json"),
+        F.when(F.col("_marked"), J.restore_nonfinite(F.to_json(F.col("_object"))))
+        .otherwise(F.to_json(F.col("_object"))).alias("data_json"),
     ])
 
 

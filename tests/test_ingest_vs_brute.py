@@ -135,6 +135,8 @@ def test_bare_nonfinite_edge_cases(spark):
         '{"time":"2026-01-01T00:00:00Z","object":{"LAeq":Infinity}}',
         '{"time":"2026-01-01T00:00:00Z","object":{"Distance":NaN,"note":"NaN, Infinity"}}',
         '{"object":{"distance":-NaN,"status":"ok"}}',
+        '{"time":"2026-01-01T00:00:00Z","object":{"distance":"4","status":"\\u0000\\u0089x"}}',
+        '{"time":"2026-01-01T00:00:00Z","object":{"distance":NaN,"status":"\\u0000NaN"}}',
     ]
     rows = [(0, i, v.encode()) for i, v in enumerate(values)]
     msgs = spark.createDataFrame(rows, "topic_partition int, msg_offset long, value binary")
