@@ -22,14 +22,17 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_json_object_marked(text: Column) -> tuple[Column, Column]:
+def parse_json_object_marked(text: Column, first: Column | None = None) -> tuple[Column, Column]:
     """(parsed object, whether bare NaN/Infinity markers were inserted); see parse_json_object.
 
-    Only a message that needed the fallback can hold markers, so a genuine string that happens
-    to start with a NUL character is never taken for one.
+    `first` may be a column already holding `try_parse_json(text)`, so that the text is parsed
+    once.  Only a message that needed the fallback can hold markers, so a genuine string that
+    happens to start with a NUL character is never taken for one.
     """
-    first = F.try_parse_json(text)
-    return parse_json_object(text), first.isNull() & text.rlike("NaN|Infinity")
+    first = F.try_parse_json(text) if first is None else first
+    marked = F.regexp_replace(text, F.lit(_BARE_NONFINITE), F.lit('"\\\\u0000$1"'))
+    parsed = F.when(first.isNotNull(), first).when(text.rlike("NaN|Infinity"), F.try_parse_json(marked))
+    return F.when(text.rlike(_JSON_WS_OBJECT), parsed), first.isNull() & text.rlike("NaN|Infinity")
 
 
 def parse_json_object(text: Column) -> Column:
@@ -41,10 +44,7 @@ def parse_json_object(text: Column) -> Column:
     after the first value, so this rejects an object followed by other text.  An object followed
     by a second object is not detected.
     """
-    first = F.try_parse_json(text)
-    marked = F.regexp_replace(text, F.lit(_BARE_NONFINITE), F.lit('"\\\\u0000$1"'))
-    parsed = F.when(first.isNotNull(), first).when(text.rlike("NaN|Infinity"), F.try_parse_json(marked))
-    return F.when(text.rlike(_JSON_WS_OBJECT), parsed)
+    return parse_json_object_marked(text)[0]
 
 
 def allow_duplicate_keys(spark) -> None:

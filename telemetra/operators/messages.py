@@ -43,13 +43,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     J.allow_duplicate_keys(messages.sparkSession)
     messages = spread(messages.select(*POSITION, "value"))
     text = J.decode_utf8(F.col("value"))
-    msg, marked = J.parse_json_object_marked(F.col("_text"))
+    msg, marked = J.parse_json_object_marked(F.col("_text"), F.col("_first"))
     problem = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(_EMPTY))
                .when(F.col("_text").isNull(), F.lit(_BAD_UTF8))
                .when(F.col("msg").isNull(), F.lit(_BAD_JSON)))
     return (messages.select(*POSITION, "value").withColumn("_text", text)
+            .withColumn("_first", F.try_parse_json("_text"))
             .withColumn("msg", msg).withColumn("_marked", F.coalesce(marked, F.lit(False)))
-            .withColumn("problem", problem).drop("_text", "value"))
+            .withColumn("problem", problem).drop("_text", "_first", "value"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
