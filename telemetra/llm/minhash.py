@@ -166,6 +166,14 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     return near.union(first).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def copies_of_texts(rows: DataFrame) -> DataFrame:
+    """The `id` of every text (an array of `words`) that has copies, the `first` id among them and `n_words`."""
+    content = F.struct(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"))
+    texts = saved(rows.select("id", content.alias("content"), F.size("words").cast("long").alias("n_words")))
+    several = saved(texts.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    return texts.join(sized(several, 50), "content").select("id", "first", "n_words")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The column `key` of every document with `class_id`, the smallest key of its class, and `n_links`,
     the number of similar documents it was found linked to.
@@ -173,12 +181,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     `key` must be an integer without nulls or repeats.
     """
     small_batches(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("id"), word_hashes(F.col(text)).alias("words"))
-    full = rows.where(F.size("words") > 0)
-    content = F.struct(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"))
-    copies = saved(rows.select("id", F.when(F.size("words") > 0, content).alias("content")))
-    own = saved(copies.where("content is not null").groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n")))
-    again = saved(copies.join(sized(saved(own.where("n > 1")), 50), "content").select("id", "first"))
+    full = docs.select(F.col(key).alias("id"), word_hashes(F.col(text)).alias("words")).where(F.size("words") > 0)
+    again = saved(copies_of_texts(full))
     spare = again.where("id != first").select("id")
     single = full.join(sized(saved(spare), 16), "id", "left_anti")
     pairs = saved(candidate_pairs(saved(single.mapInArrow(_bands, "id long, bands array<long>"))))
@@ -189,6 +193,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = saved(pairs.mapInArrow(_similarity, "a long, b long"))
     classes = saved(components(links))
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
-    member = docs.select(F.col(key).alias("id")).join(sized(again, 24), "id", "left").select("id", F.coalesce("first", "id").alias("first"))
+    member = docs.select(F.col(key).alias("id")).join(sized(again.drop("n_words"), 24), "id", "left").select("id", F.coalesce("first", "id").alias("first"))
     member = member.join(sized(classes.withColumnRenamed("id", "first"), 24), "first", "left").join(sized(saved(degree), 24), "first", "left")
     return member.select(F.col("id").alias(key), F.coalesce("class", "first").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"))

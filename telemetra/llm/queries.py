@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import bpe, line_dedup, minhash, mixing, pieces, quality, sanitise, url_filter
+from telemetra.llm import bpe, line_dedup, minhash, mixing, neighbours, passages, pieces, quality, sanitise, url_filter
 from telemetra.llm import token_counts as token_counter
 from telemetra.llm.common import small_batches, whole_text
 from telemetra.sources.tables import read_table
@@ -72,3 +72,14 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     counts = [number(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty words or more that documents share with others."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
