@@ -129,7 +129,7 @@ def candidate_pairs(rows: DataFrame) -> DataFrame:
 def near_lines(lines: DataFrame) -> DataFrame | None:
     """`id` and `class` of every line that is linked to another one by single edits; None if there is none."""
     cut = halves(lines)
-    shared = cut.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.min("extra").alias("e"))
+    shared = cut.groupBy("key").agg(F.min("id.h").alias("a"), F.max("id.h").alias("b"), F.min("extra").alias("e"))
     shared = saved(shared.where((F.col("a") != F.col("b")) & (F.col("e") == 0)).select("key"))
     pairs = candidate_pairs(saved(cut.join(sized(shared, 24), "key", "left_semi").distinct()))
     if pairs is None:

@@ -11,7 +11,7 @@ band's first document and with those next to it in the order of the following ba
 fully and large ones without comparing all with all.  Candidates are verified on their shingles, and linked
 documents share a class.
 
-Texts with the same words are copies and share a class from the start.  A text of one to four words is a
+Equal texts are copies and share a class from the start.  A text of one to four words is a
 single shingle.  Texts without words (null and empty too) are each in a class of their own.
 """
 
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.common import saved, sized, small_batches, word_hashes
+from telemetra.llm.common import SPACES, saved, sized, small_batches, word_hashes
 from telemetra.llm.components import components
 
 SHINGLE = 5
@@ -117,7 +117,8 @@ def _bands(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             band = mixed(band ^ signature[:, i::COORDINATES // BANDS], i + 1)
         band = mixed(band + np.arange(BANDS, dtype=np.uint64))
         lists = pa.ListArray.from_arrays(np.arange(0, band.size + 1, BANDS, dtype=np.int32), band.view(np.int64).ravel())
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "bands"])
+        full = pa.array(np.diff(ends, prepend=0) > 0)  # without words there is nothing to compare
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "bands"]).filter(full)
 
 
 def _neighbours(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,36 +164,42 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     near = met.select("band", part.alias("part"), "id", "next").repartition("band", "part").sortWithinPartitions("band", "part", "next", "id")
     near = near.select("band", "part", "id").mapInArrow(_neighbours, "a long, b long")
     first = met.where("id != first").select("id", "first")
-    return near.union(first).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return near.union(first).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
 
 
-def copies_of_texts(rows: DataFrame) -> DataFrame:
-    """The `id` of every text (an array of `words`) that has copies, the `first` id among them and `n_words`."""
-    content = F.struct(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"))
-    texts = saved(rows.select("id", content.alias("content"), F.size("words").cast("long").alias("n_words")))
-    several = saved(texts.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    return texts.join(sized(several, 50), "content").select("id", "first", "n_words")
+def copies_of_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The `id` of every text with a word in it that has exact copies, and the `first` id among them."""
+    content = F.struct(F.xxhash64(text).alias("h"), F.xxhash64(F.lit(1), text).alias("g"))
+    texts = docs.where(F.col(key).isNotNull() & (F.btrim(text, F.lit(SPACES)) != "")).select(F.col(key).alias("id"), content.alias("content"))
+    texts = saved(texts.select("id", "content.*"))
+    several = saved(texts.groupBy("h", "g").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    return texts.join(sized(several.drop("n"), 50), ["h", "g"]).groupBy("id").agg(F.min("first").alias("first"))
+
+
+def hashed_words(docs: DataFrame, ids: DataFrame, how: str, key: str, text: str) -> DataFrame:
+    """`id` and the hashes of the `words` of the documents that are (`left_semi`) or aren't (`left_anti`) among `ids`."""
+    chosen = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text")).join(sized(ids, 16), "id", how)
+    return chosen.select("id", word_hashes(F.col("text")).alias("words"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The column `key` of every document with `class_id`, the smallest key of its class, and `n_links`,
     the number of similar documents it was found linked to.
 
-    `key` must be an integer without nulls or repeats.
+    `key` is an integer.  Rows that share it count as one document; rows without it are not compared and get
+    no class.
     """
     small_batches(docs.sparkSession)
-    full = docs.select(F.col(key).alias("id"), word_hashes(F.col(text)).alias("words")).where(F.size("words") > 0)
-    again = saved(copies_of_texts(full))
-    spare = again.where("id != first").select("id")
-    single = full.join(sized(saved(spare), 16), "id", "left_anti")
+    again = saved(copies_of_texts(docs, key, text))
+    single = hashed_words(docs, again.where("id != first").select("id"), "left_anti", key, text)
     pairs = saved(candidate_pairs(saved(single.mapInArrow(_bands, "id long, bands array<long>"))))
     asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = saved(full.join(sized(asked, 16), "id", "left_semi"))
+    texts = saved(hashed_words(docs, asked, "left_semi", key, text))
     pairs = pairs.join(texts.select(F.col("id").alias("a"), F.col("words").alias("x")), "a")
     pairs = pairs.join(texts.select(F.col("id").alias("b"), F.col("words").alias("y")), "b").select("a", "b", "x", "y")
     links = saved(pairs.mapInArrow(_similarity, "a long, b long"))
     classes = saved(components(links))
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
-    member = docs.select(F.col(key).alias("id")).join(sized(again.drop("n_words"), 24), "id", "left").select("id", F.coalesce("first", "id").alias("first"))
+    member = docs.select(F.col(key).alias("id")).join(sized(again, 24), "id", "left").select("id", F.coalesce("first", "id").alias("first"))
     member = member.join(sized(classes.withColumnRenamed("id", "first"), 24), "first", "left").join(sized(saved(degree), 24), "first", "left")
     return member.select(F.col("id").alias(key), F.coalesce("class", "first").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
