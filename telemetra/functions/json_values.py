@@ -10,11 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bare NaN, Infinity and -Infinity tokens outside JSON strings: the look-ahead requires an even
-# number of unescaped quotes between the token and the end of the text.
+# number of unescaped quotes between the token and the end of the text.  A value is followed by a comma
+# or a closing bracket, so a key is never taken for one.
 _BARE_NONFINITE = (
-    r'(-?Infinity|NaN)(?=(?:[^"\\]++|\\.)*+(?:"(?:[^"\\]++|\\.)*+"(?:[^"\\]++|\\.)*+)*+$)'
+    r'(-?Infinity|NaN)(?=[ \t\n\r]*[,\]}])(?=(?:[^"\\]++|\\.)*+(?:"(?:[^"\\]++|\\.)*+"(?:[^"\\]++|\\.)*+)*+$)'
 )
-_JSON_WS_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+_WRAPPED_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+# The parser stops after the first value.  As the first of two array elements, a text that holds more
+# than one value moves the second element, this mark, from its place.
+_END = "~end~"
+# Numbers that may be too large for a double: the parser gives an infinite one.
+_HUGE_NUMBER = r"[eE]\+?0*[1-9]\d\d|\d{300}"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -22,31 +28,42 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def parse_alone(text: Column) -> Column:
+    """The one JSON value that a text holds, as the first element of an array; null for other texts."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
 def parse_json_object_marked(text: Column, first: Column | None = None) -> tuple[Column, Column]:
-    """(parsed object, whether bare NaN/Infinity markers were inserted); see parse_json_object.
+    """(parsed object, whether bare NaN/Infinity markers may occur in it); see parse_json_object.
 
-    `first` may be a column already holding `try_parse_json(text)`, so that the text is parsed
-    once.  Only a message that needed the fallback can hold markers, so a genuine string that
-    happens to start with a NUL character is never taken for one.
+    `first` may be a column already holding `parse_alone(text)`, so that the text is parsed
+    once.  Only a message that needed the fallback, or that holds a number too large for a double, can
+    have markers, so a genuine string that happens to start with a NUL character is never taken for one.
     """
-    first = F.try_parse_json(text) if first is None else first
+    first = parse_alone(text) if first is None else first
     marked = F.regexp_replace(text, F.lit(_BARE_NONFINITE), F.lit('"\\\\u0000$1"'))
-    parsed = F.when(first.isNotNull(), first).when(text.rlike("NaN|Infinity"), F.try_parse_json(marked))
-    return F.when(text.rlike(_JSON_WS_OBJECT), parsed), first.isNull() & text.rlike("NaN|Infinity")
+    parsed = F.when(first.isNotNull(), first).when(text.rlike("NaN|Infinity"), parse_alone(marked))
+    alone = text.rlike(_WRAPPED_OBJECT) & (F.try_variant_get(parsed, "$[1]", "string") == _END)
+    return (F.when(alone, F.try_variant_get(parsed, "$[0]", "variant")),
+            (first.isNull() & text.rlike("NaN|Infinity")) | text.rlike(_HUGE_NUMBER))
 
 
 def parse_json_object(text: Column) -> Column:
-    """Text holding one JSON object, as a VARIANT; null when it is not one.
+    """Text holding exactly one JSON object (white space around allowed), as a VARIANT; null when it doesn't.
 
     Duplicate keys keep their last value (the session must allow duplicate keys, see
     `allow_duplicate_keys`).  Bare NaN and Infinity are accepted as numbers and kept as markers.
-    The text must start with '{' and end with '}' (white space around allowed): the parser stops
-    after the first value, so this rejects an object followed by other text.  An object followed
-    by a second object is not detected.
     """
     return parse_json_object_marked(text)[0]
 
 
+def json_text(v: Column, marked: Column) -> Column:
+    """A value as JSON text; a number too large for a double becomes the marker of a bare Infinity."""
+    js = F.to_json(v)
+    infinite = marked & js.isin('"Infinity"', '"-Infinity"') & (F.schema_of_variant(v) == "DOUBLE")
+    return F.when(infinite, F.concat(F.lit('"\\u0000'), F.substring(js, 2, 16))).otherwise(js)
+
+
 def allow_duplicate_keys(spark) -> None:
     """JSON objects with a repeated key keep its last value, as common JSON readers do."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # 'Z' or +hh:mm / -hh:mm offset; no offset means UTC.
 ISO_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(?:\.(\d+))?"
-    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
+    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 

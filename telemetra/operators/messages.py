@@ -28,27 +28,16 @@ _BAD_JSON = "not a single JSON object"
 _BAD_PAYLOAD = "object member is not a JSON object"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores over all of them.
-
-    JSON parsing is CPU-bound; a small topic copy stored as one row group would otherwise be
-    parsed by a single task.  Large inputs already have more partitions and pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with `msg`, its parsed JSON object (null when unusable), and `problem`."""
     J.allow_duplicate_keys(messages.sparkSession)
-    messages = spread(messages.select(*POSITION, "value"))
     text = J.decode_utf8(F.col("value"))
     msg, marked = J.parse_json_object_marked(F.col("_text"), F.col("_first"))
     problem = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(_EMPTY))
                .when(F.col("_text").isNull(), F.lit(_BAD_UTF8))
                .when(F.col("msg").isNull(), F.lit(_BAD_JSON)))
     return (messages.select(*POSITION, "value").withColumn("_text", text)
-            .withColumn("_first", F.try_parse_json("_text"))
+            .withColumn("_first", J.parse_alone(F.col("_text")))
             .withColumn("msg", msg).withColumn("_marked", F.coalesce(marked, F.lit(False)))
             .withColumn("problem", problem).drop("_text", "_first", "value"))
 
@@ -106,9 +95,11 @@ def with_envelope(decoded: DataFrame) -> DataFrame:
     ]
     for name, container, key in _leaves():
         v = F.col(f"{container}.`{key}`")
-        js = F.to_json(v)
+        js = J.json_text(v, F.col("_marked"))
         plain = F.substring(js, F.lit(2), F.length(js) - 2)
-        string = F.when(J.js_is_string(js), F.when(F.contains(js, F.lit("\\")), J.as_string(v)).otherwise(plain))
+        infinite = J.js_is_nonfinite(js, F.col("_marked"))
+        string = F.when(infinite, F.concat(F.lit("\0"), F.substring(js, 8, 16).substr(F.lit(1), F.length(js) - 8))).when(
+            J.js_is_string(js), F.when(F.contains(js, F.lit("\\")), J.as_string(v)).otherwise(plain))
         cols += [js.alias(f"_j_{name}"), string.alias(f"_s_{name}")]
     return lvl3.select(*cols)
 
@@ -129,6 +120,11 @@ def _str_at(path: str) -> Column:
     return F.col(f"_s_{_leaf_name(path)}")
 
 
+def _text_at(path: str) -> Column:
+    """String value at `path`; null for everything else, a bare NaN or Infinity too."""
+    return F.when(~J.js_is_nonfinite(_at(path), F.col("_marked")), _str_at(path))
+
+
 def claims(family: Family, msg: Column | None = None) -> Column:
     """Whether `family` claims a parsed message: one of its payload keys, or its name prefix.
 
@@ -265,16 +261,32 @@ def family_document(family: Family) -> Column:
     return F.when(F.col("_marked"), J.restore_nonfinite(doc)).otherwise(doc)
 
 
-def _stored(family: Family) -> Column:
-    return F.col(f"{family.code}_claim") & family_reason(family).isNull()
+def with_decisions(staged: DataFrame) -> DataFrame:
+    """Staged rows with each family's decision, to be stored with them: `<code>_reason` (why a claimed message
+    is rejected) and `<code>_stored`.  Outputs of the stored rows are then plain filters."""
+    reasons = staged.withColumns({f"{f.code}_reason": F.when(F.col(f"{f.code}_claim"), family_reason(f)) for f in FAMILIES})
+    return reasons.withColumns({
+        f"{f.code}_stored": F.col(f"{f.code}_claim") & F.col(f"{f.code}_reason").isNull() for f in FAMILIES})
+
+
+def _reason(staged: DataFrame, family: Family) -> Column:
+    name = f"{family.code}_reason"
+    return F.col(name) if name in staged.columns else F.when(F.col(f"{family.code}_claim"), family_reason(family))
+
+
+def _stored(staged: DataFrame, family: Family) -> Column:
+    name = f"{family.code}_stored"
+    return F.col(name) if name in staged.columns else F.col(f"{family.code}_claim") & family_reason(family).isNull()
 
 
 def _rows_where(staged: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
     """Rows of `cols` for staged rows meeting `cond`.
 
-    Emitted through a generator rather than a filter: a filter would be pushed below the staged
-    projection with every envelope expression copied into the predicate and evaluated again.
+    Stored rows with decisions are filtered.  Others go through a generator: a filter would be pushed below
+    the staged projection with every envelope expression copied into the predicate and evaluated again.
     """
+    if f"{FAMILIES[0].code}_stored" in staged.columns:
+        return staged.where(cond).select(*cols)
     row = F.when(cond, F.array(F.struct(*cols)))
     return staged.select(F.explode(row).alias("_r")).select("_r.*")
 
@@ -282,12 +294,12 @@ def _rows_where(staged: DataFrame, cond: Column, cols: list[Column]) -> DataFram
 def readings(staged: DataFrame, family: Family) -> DataFrame:
     """Accepted readings of one family: the position and the table's columns."""
     text = family_text(family)
-    return _rows_where(staged, _stored(family), [F.col(c) for c in POSITION] + [text[c].alias(c) for c in family.columns])
+    return _rows_where(staged, _stored(staged, family), [F.col(c) for c in POSITION] + [text[c].alias(c) for c in family.columns])
 
 
 def documents(staged: DataFrame, family: Family) -> DataFrame:
     """One document per accepted reading of one family, as JSON text."""
-    return _rows_where(staged, _stored(family), [F.col(c) for c in POSITION] + [family_document(family).alias("doc")])
+    return _rows_where(staged, _stored(staged, family), [F.col(c) for c in POSITION] + [family_document(family).alias("doc")])
 
 
 def unrouted(staged: DataFrame) -> DataFrame:
@@ -299,10 +311,9 @@ def unrouted(staged: DataFrame) -> DataFrame:
     return _rows_where(staged, keep, [
         *[F.col(c) for c in POSITION],
         F.timestamp_seconds(F.col("_time_epoch")).alias("time"),
-        F.when(F.col("_dev_obj"), _str_at("$.deviceInfo.deviceName")).alias("device_name"),
-        F.when(F.col("_dev_obj"), _str_at("$.deviceInfo.tenantName")).alias("tenant_name"),
-        _str_at("$.deviceInfo.tags.Address").alias("Address"),
-        _str_at("$.deviceInfo.tags.Location").alias("Location"),
+        *[_text_at(path).alias(name) for name, path in (
+            ("device_name", "$.deviceInfo.deviceName"), ("tenant_name", "$.deviceInfo.tenantName"),
+            ("Address", "$.deviceInfo.tags.Address"), ("Location", "$.deviceInfo.tags.Location"))],
         F.when(F.col("_marked"), J.restore_nonfinite(F.to_json(F.col("_object"))))
         .otherwise(F.to_json(F.col("_object"))).alias("data_json"),
     ])
@@ -313,7 +324,7 @@ def rejects(staged: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(None).cast("string").alias("family"), F.col("problem").alias("reason"))]
     for fam in FAMILIES:
         entries.append(F.struct(F.lit(fam.code).alias("family"),
-                                F.when(F.col(f"{fam.code}_claim"), family_reason(fam)).alias("reason")))
+                                _reason(staged, fam).alias("reason")))
     found = F.filter(F.array(*entries), lambda e: e["reason"].isNotNull())
     return (staged.select(*POSITION, F.explode(found).alias("r"))
             .select(*POSITION, "r.family", "r.reason"))
@@ -331,7 +342,7 @@ def ingest_counts(staged: DataFrame) -> DataFrame:
     aggs = []
     for fam in FAMILIES:
         aggs += [F.count_if(F.col(f"{fam.code}_claim")).alias(f"{fam.code}_routed"),
-                 F.count_if(_stored(fam)).alias(f"{fam.code}_stored")]
+                 F.count_if(_stored(staged, fam)).alias(f"{fam.code}_stored")]
     wide = staged.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(fam.code).alias("family"), F.col(f"{fam.code}_routed").alias("routed"),
                               F.col(f"{fam.code}_stored").alias("stored")) for fam in FAMILIES])

@@ -9,7 +9,6 @@ arguments with the defaults the dashboard and jobs use.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +25,12 @@ from telemetra.operators import trees as Tr
 from telemetra.plans import forecast as Fc
 from telemetra.plans import ingest as In
 from telemetra.plans import publish as Pu
+from telemetra.plans.sinks import FolderSink
 from telemetra.session import checkpoint_dir, store_root
 from telemetra.sources.exports import read_export
-from telemetra.sources.messages import read_messages
-from telemetra.sources.tables import read_table, table_path
+from telemetra.sources.messages import read_message_stream, read_messages
+from telemetra.sources.tables import path_exists, read_table, table_path
+from telemetra.streaming.ingest import batch_counts, run_ingest_stream
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -135,8 +136,11 @@ def export_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return Pu.export_row_counts(_exports(spark, root))
 
 
-def publish_exports(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
-    return Pu.publish_exports(_exports(spark, root), now)
+def publish_exports(spark: SparkSession, root: str, now: dt.datetime | None = None, target: str | None = None) -> DataFrame:
+    """Send the messages of all exports to a folder (`target`, else one in the shared folder); returns them."""
+    exports, now = _exports(spark, root), resolve_now(now)
+    Pu.send_exports(exports, target or f"{_job_store(spark, 'publish')}/messages", now)
+    return Pu.publish_exports(exports, now)
 
 
 def backfill_from_exports(spark: SparkSession, root: str, now: dt.datetime | None = None, batch_id: int = 0,
@@ -291,29 +295,38 @@ def tree_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fc.select("series", F.col("step").cast("int").alias("step"), "forecast_time", "prediction")
 
 
-def candidate_metrics(spark: SparkSession, root: str, run_id: str = "run-0",
-                      generated_at: dt.datetime | None = None) -> DataFrame:
-    prepared = Fc.prepare(*_readings(spark, root))
-    scores, _ = Fc.candidate_scores(prepared)
-    return Fc.candidate_metrics(scores, run_id, resolve_now(generated_at))
+def _run_id(run_id: str | None) -> str:
+    return run_id or f"run-{uuid.uuid4().hex[:12]}"
+
+
+def candidate_metrics(spark: SparkSession, root: str, run_id: str | None = None,
+                      generated_at: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Score the candidates of every series and add the scores to the store's `model_metrics`."""
+    run_id = _run_id(run_id)
+    scores, _ = Fc.candidate_scores(Fc.prepare(*_readings(spark, root)))
+    metrics = Fc.candidate_metrics(scores, run_id, resolve_now(generated_at))
+    return Fc.write_run(metrics, f"{store or _job_store(spark, 'scores')}/model_metrics", run_id)
 
 
 def forecast_run(spark: SparkSession, root: str, run_id: str | None = None, generated_at: dt.datetime | None = None,
                  store: str | None = None) -> DataFrame:
-    run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
-    out = Fc.run_forecast(*_readings(spark, root), run_id=run_id, generated_at=resolve_now(generated_at),
+    out = Fc.run_forecast(*_readings(spark, root), run_id=_run_id(run_id), generated_at=resolve_now(generated_at),
                           store=store or _job_store(spark, "forecast"))
     return out["forecasts"]
 
 
-def forecast_status(spark: SparkSession, root: str, run_id: str | None = None,
-                    generated_at: dt.datetime | None = None, store: str | None = None) -> DataFrame:
-    """Per series of a forecast run: the candidates scored, the winner, and the outcome (forecast,
-    no valid R², or skipped for lack of data), so a missing forecast is explained."""
-    run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
-    out = Fc.run_forecast(*_readings(spark, root), run_id=run_id, generated_at=resolve_now(generated_at),
-                          store=store or _job_store(spark, "forecast"))
-    return out["status"].select("series", F.array_sort("scored_models").alias("scored_models"), "winner", "status")
+def forecast_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per series of each stored forecast run: the candidates scored, the winner, and the outcome (forecast,
+    no valid R², or skipped for lack of data), so a missing forecast is explained.
+
+    A root without stored outcomes gets one run over its readings, with the results in the shared folder.
+    """
+    if not path_exists(table_path(root, "forecast_status")):
+        store = _job_store(spark, "forecast")
+        forecast_run(spark, root, store=store)
+        root = store
+    status = read_table(spark, root, "forecast_status")
+    return status.select("run_id", "series", F.array_sort("scored_models").alias("scored_models"), "winner", "status")
 
 
 def select_best_model(spark: SparkSession, root: str) -> DataFrame:
@@ -404,34 +417,28 @@ def band_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streaming ------------------------------------------------------------------------------
 
-def _message_stream(spark: SparkSession, root: str) -> DataFrame:
-    from telemetra.sources.messages import read_message_stream
-
+def _message_stream(spark: SparkSession, root: str, options: dict[str, str] | None) -> DataFrame:
     path = table_path(root, "sensor_messages")
-    schema = spark.read.parquet(path).schema
-    if os.path.isfile(path):
-        # A single stored file: stream its folder, restricted to that file.
-        return read_message_stream(spark, "parquet", os.path.dirname(path),
-                                   {"pathGlobFilter": os.path.basename(path), "maxFilesPerTrigger": "1"}, schema)
-    return read_message_stream(spark, "parquet", path, {"maxFilesPerTrigger": "1"}, schema)
+    # A table may be a single file; a stream reads its folder, restricted to that name.
+    folder, _, name = path.rpartition("/")
+    files = {"pathGlobFilter": name} if not path_exists(f"{path}/*") else {}
+    return read_message_stream(spark, "parquet", folder if files else path, files | (options or {}), spark.read.parquet(path).schema)
 
 
 def ingest_stream(spark: SparkSession, root: str, now: dt.datetime | None = None, store: str | None = None,
-                  checkpoint: str | None = None) -> DataFrame:
-    """The ingest as a stream over the topic from its earliest offset; rows per target stored."""
-    from telemetra.streaming.ingest import run_ingest_stream
+                  checkpoint: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """The ingest as a stream over the topic from its earliest offset; rows per target stored.
 
-    store = store or _job_store(spark, "stream")
-    return run_ingest_stream(_message_stream(spark, root), store, checkpoint, now)
+    `options` go to the stream's source, for example `maxBytesPerTrigger` to bound a micro-batch.
+    """
+    return run_ingest_stream(_message_stream(spark, root, options), store or _job_store(spark, "stream"), checkpoint, now)
 
 
 def stream_batch_counts(spark: SparkSession, root: str, now: dt.datetime | None = None,
-                        store: str | None = None) -> DataFrame:
+                        store: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Rows stored per micro-batch and family by a run of the ingest stream."""
-    from telemetra.streaming.ingest import batch_counts, run_ingest_stream
-
     store = store or _job_store(spark, "stream")
-    run_ingest_stream(_message_stream(spark, root), store, None, now)
+    run_ingest_stream(_message_stream(spark, root, options), store, None, now)
     return batch_counts(store)
 
 
@@ -439,20 +446,8 @@ def fan_out_writes(spark: SparkSession, root: str, now: dt.datetime | None = Non
                    store: str | None = None) -> DataFrame:
     """Ingest the topic with the dual write: reading store first (3 attempts, 2 s apart), then the
     document store best-effort; returns per target the store, attempts used, outcome and rows."""
-    from telemetra.plans.sinks import FolderSink
-
     store = store or _job_store(spark, "fanout")
-    readings_sink = FolderSink(os.path.join(store, "readings"))
-    documents_sink = FolderSink(os.path.join(store, "documents"))
-    report = In.run_batch(read_messages(spark, root), readings_sink, documents_sink, now, 0,
-                          os.path.join(store, "_staging"))
-    counts = In.stored_counts(readings_sink, documents_sink, 0)
-    rows = [(t, "documents" if t in In.DOCUMENT_TARGETS else "readings", r["attempts"], r["written"])
+    report = In.run_batch(read_messages(spark, root), FolderSink(store), FolderSink(store), now, 0, f"{store}/_staging")
+    rows = [(t, "documents" if t in In.DOCUMENT_TARGETS else "readings", r["attempts"], r["written"], r["rows"])
             for t, r in report.items()]
-    meta = spark.createDataFrame(rows, "target string, store string, attempts int, written boolean")
-    return meta.join(counts, "target", "left")
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and n not in (
-    "annotations", "DataFrame", "SparkSession", "decimal_number", "resolve_now", "checkpoint_dir", "store_root",
-    "read_export", "read_messages", "read_table", "table_path")]
+    return spark.createDataFrame(rows, "target string, store string, attempts int, written boolean, rows long")

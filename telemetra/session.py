@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -54,4 +53,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def store_root(spark: SparkSession, name: str) -> str:
     """A folder for one job's tables inside the shared checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return os.path.join(base.replace("file:", "") if base.startswith("file:") else base, name)
+    return f"{base}/{name}"

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(pattern: str) -> bool:
+    """Whether a path (with wildcards if need be) exists in its file system, local or remote."""
+    spark = SparkSession.active()
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def table_path(root: str, name: str) -> str:
-    """Where a table lives under a store root: `<root>/<name>.parquet` if present, else `<root>/<name>`."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    """Where a table lives under a store root: `<root>/<name>.parquet` if present, else `<root>/<name>`,
+    which is where jobs write it."""
+    single = f"{root}/{name}.parquet"
+    return single if path_exists(single) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -11,28 +11,35 @@ store is best-effort.  Empty micro-batches write nothing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
-import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.families import FAMILIES
-from telemetra.functions.times import resolve_now
 from telemetra.plans.ingest import run_batch, stored_counts
 from telemetra.plans.sinks import FolderSink
 
 log = logging.getLogger(__name__)
 
 
-def batch_handler(readings_sink, documents_sink, now: dt.datetime, staging_root: str | None,
+def stream_job(checkpoint: str) -> str:
+    """The job name of a stream: its checkpoint tells it apart and stays the same over restarts."""
+    return "stream-" + hashlib.md5(checkpoint.encode()).hexdigest()[:16]
+
+
+def batch_handler(readings_sink, documents_sink, now: dt.datetime | None, staging_root: str | None, job: str,
                   attempts: int = 3, delay: float = 2.0):
-    """The foreachBatch function: ingest one micro-batch and log rows stored per family."""
+    """The foreachBatch function: ingest one micro-batch and log rows stored per family.
+
+    Without `now`, each micro-batch takes the time at which it starts.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        report = run_batch(batch, readings_sink, documents_sink, now, int(batch_id), staging_root, attempts, delay)
+        report = run_batch(batch, readings_sink, documents_sink, now, int(batch_id), staging_root, attempts, delay, job)
         log.info("micro-batch %d stored %s", batch_id,
                  ", ".join(f"{f.code}={report[f.table]['rows']}" for f in FAMILIES))
 
@@ -42,39 +49,27 @@ def batch_handler(readings_sink, documents_sink, now: dt.datetime, staging_root:
 def start_ingest_stream(messages: DataFrame, store: str, checkpoint: str, now: dt.datetime | None = None,
                         trigger: dict | None = None, readings_sink=None, documents_sink=None):
     """Start the streaming ingest of `messages` (a streaming DataFrame of the topic)."""
-    now = resolve_now(now)
-    readings_sink = readings_sink or FolderSink(os.path.join(store, "readings"))
-    documents_sink = documents_sink or FolderSink(os.path.join(store, "documents"))
-    writer = (messages.writeStream.queryName(f"ingest_{abs(hash(checkpoint)) % 10**8}")
-              .foreachBatch(batch_handler(readings_sink, documents_sink, now, os.path.join(store, "_staging")))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    job = stream_job(checkpoint)
+    handler = batch_handler(readings_sink or FolderSink(store), documents_sink or FolderSink(store), now, f"{store}/_staging", job)
+    writer = messages.writeStream.queryName(job).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def run_ingest_stream(messages: DataFrame, store: str, checkpoint: str | None = None,
                       now: dt.datetime | None = None) -> DataFrame:
-    """Run the stream until the available messages are ingested; returns rows per target stored."""
-    checkpoint = checkpoint or os.path.join(store, "_checkpoint")
+    """Run the stream until the available messages are ingested; returns the rows per target it has stored."""
+    checkpoint = checkpoint or f"{store}/_checkpoint"
     q = start_ingest_stream(messages, store, checkpoint, now)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return stored_counts(FolderSink(os.path.join(store, "readings")), FolderSink(os.path.join(store, "documents")))
+    return stored_counts(FolderSink(store), stream_job(checkpoint))
 
 
 def batch_counts(store: str) -> DataFrame:
-    """Rows stored per micro-batch and family, from the reading store."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    parts = []
+    """Rows stored per micro-batch and family, from the reading tables."""
+    counts = SparkSession.active().createDataFrame([], "batch_id long, family string, rows long")
     for f in FAMILIES:
-        path = os.path.join(store, "readings", f.table)
-        if os.path.exists(path.replace("file:", "")) or "://" in path:
-            parts.append(spark.read.parquet(path).groupBy("batch_id").count()
-                         .select("batch_id", F.lit(f.code).alias("family"), F.col("count").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if (rows := FolderSink(store).read(f.table)) is not None:
+            counts = counts.union(rows.groupBy(F.col("batch_id").cast("long")).count().select("batch_id", F.lit(f.code), "count"))
+    return counts

@@ -14,7 +14,7 @@ import re
 
 MISSING = object()
 ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(?:\.(\d+))?"
-                 r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$")
+                 r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\Z")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
