@@ -24,8 +24,7 @@ def whole_text(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text: runs of characters other than white space; null has none."""
-    flat = F.translate(whole_text(text), SPACES, " " * len(SPACES))
-    return F.array_remove(F.split(flat, " "), "")
+    return F.array_remove(F.split(whole_text(text), f"[{SPACES}]+"), "")
 
 
 def word_hashes(text: Column) -> Column:

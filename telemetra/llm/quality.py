@@ -45,13 +45,13 @@ def repeated_words(w: Column) -> Column:
     def covered(h: Column) -> Column:
         bits = F.ceil(F.log2(F.size(h) + 1)).cast("int")
         low = F.expr("1L") * F.pow(F.lit(2.0), bits).cast("long") - 1
-        keys = F.array_sort(F.transform(h, lambda x, i: x.bitwiseAND(-low - 1).bitwiseOR(i.cast("long"))))
+        keys = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(-low - 1).bitwiseOR(i.cast("long"))))
 
         def positions(s: Column) -> Column:
-            at = lambda i: F.get(h, F.get(s, i).bitwiseAND(low).cast("int"))
-            twice = F.filter(s, lambda _, i: F.coalesce(at(i) == at(i - 1), F.lit(False))
-                             | F.coalesce(at(i) == at(i + 1), F.lit(False)))
-            return F.array_sort(F.transform(twice, lambda x: x.bitwiseAND(low)))
+            in_order = F.transform(s, lambda x: F.get(h, x.bitwiseAND(low).cast("int")))
+            twice = let(in_order, lambda o: F.filter(s, lambda _, i: F.get(o, i).eqNullSafe(F.get(o, i - 1))
+                                                     | F.get(o, i).eqNullSafe(F.get(o, i + 1))))
+            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(low)))
 
         return let(let(keys, positions), lambda p: F.aggregate(
             F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(x - F.get(p, i - 1), F.lit(3)))),
@@ -72,10 +72,10 @@ def measure(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     lines = let(full_lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("d")))
     counted = docs.select(
         *keep, w.alias("_w"), lines.alias("_l"),
-        F.length(F.translate(t, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(t) - F.length(F.translate(t, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        (F.length(t) - F.regexp_count(t, F.lit(f"[{SPACES}]"))).cast("long").alias("word_chars"),
+        F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(t, F.lit(r"\p{Lu}")).alias("_capitals"),
-        (F.length(t) - F.length(F.translate(t, "!|", ""))).alias("_marks"))
+        F.regexp_count(t, F.lit("[!|]")).alias("_marks"))
     return counted.select(
         *keep, F.col("_w.n").alias("n_words"), "word_chars", "n_symbols",
         (F.col("_l.n") - F.col("_l.d")).cast("long").alias("n_dup_lines"),
