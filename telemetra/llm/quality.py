@@ -36,50 +36,54 @@ LEVELS = {
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def repeated_words(w: Column) -> Column:
-    """How many words lie in a window of three words that occurs at least twice in the array `w`.
+def count_repeated_words(docs: DataFrame) -> DataFrame:
+    """Replace the column `_words` (a hash for each word) by `n_repeat_words`: how many words lie in a window of
+    three words that occurs at least twice.
 
-    Window hashes are sorted together with their positions (the low bits of each sort key), so equal
-    windows meet as neighbours; the work is n log n even for very long texts.
+    Most texts repeat no window and are done after one look.  For the others, window hashes are sorted with
+    their positions in the low bits, so equal windows meet as neighbours; the work is n log n even for very
+    long texts.  Each step is a column of its own, as Spark sorts and compares plain columns without boxing.
     """
-    def covered(h: Column) -> Column:
-        bits = F.ceil(F.log2(F.size(h) + 1)).cast("int")
-        low = F.expr("1L") * F.pow(F.lit(2.0), bits).cast("long") - 1
-        keys = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(-low - 1).bitwiseOR(i.cast("long"))))
-
-        def positions(s: Column) -> Column:
-            in_order = F.transform(s, lambda x: F.get(h, x.bitwiseAND(low).cast("int")))
-            twice = let(in_order, lambda o: F.filter(s, lambda _, i: F.get(o, i).eqNullSafe(F.get(o, i - 1))
-                                                     | F.get(o, i).eqNullSafe(F.get(o, i + 1))))
-            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(low)))
-
-        return let(let(keys, positions), lambda p: F.aggregate(
-            F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(x - F.get(p, i - 1), F.lit(3)))),
-            F.lit(0).cast("long"), lambda a, x: a + x))
-
-    windows = let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.slice(
-        F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2))),
-        1, F.greatest(F.size(h) - 2, F.lit(0))))
-    return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long"))
-               .otherwise(covered(h)))
+    rest = [c for c in docs.columns if c != "_words"]
+    following = lambda i: F.get("_words", i)
+    windows = F.transform("_words", lambda x, i: F.xxhash64(x, following(i + 1), following(i + 2)))
+    docs = docs.select(*rest, F.slice(windows, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))).alias("_windows"))
+    # The bits that hold a position; 0 for a text that repeats no window.
+    low = F.expr("shiftleft(1L, cast(ceil(log2(size(_windows) + 1)) as int)) - 1")
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    docs = docs.withColumn("_low", F.coalesce(F.when(repeats, low), F.lit(0).cast("long")))
+    keys = F.transform("_windows", lambda x, i: x.bitwiseAND(F.bitwise_not("_low")).bitwiseOR(i.cast("long")))
+    docs = docs.withColumn("_keys", F.when(F.col("_low") > 0, F.sort_array(keys)))
+    alike = lambda x, i: x.bitwiseOR(F.col("_low")) == F.get("_keys", i).bitwiseOR(F.col("_low"))
+    docs = docs.withColumn("_keys", F.filter("_keys", lambda x, i: alike(x, i + 1) | alike(x, i - 1)))
+    # Keys lack some bits of the hash, so the few that are left are compared by the whole one.
+    place = lambda x: x.bitwiseAND(F.col("_low"))
+    docs = docs.withColumn("_whole", F.transform("_keys", lambda x: F.get("_windows", place(x).cast("int"))))
+    equal = lambda i, j: F.get("_whole", i).eqNullSafe(F.get("_whole", j))
+    docs = docs.withColumn("_at", F.sort_array(F.transform(
+        F.filter("_keys", lambda _, i: equal(i, i + 1) | equal(i, i - 1)), place)))
+    fresh = F.transform("_at", lambda x, i: F.least(F.lit(3), F.coalesce(x - F.get("_at", i - 1), F.lit(3))))
+    total = F.aggregate(fresh, F.lit(0).cast("long"), lambda a, x: a + x)
+    return docs.select(*rest, F.coalesce(total, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def measure(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """One pass over the texts: the columns `keep`, the measures of the fixed rules, and those of the levels."""
     t = whole_text(F.col(text))
     full_lines = F.filter(F.split(t, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
-    w = let(words(F.col(text)), lambda x: F.struct(F.size(x).cast("long").alias("n"), repeated_words(x).alias("r")))
     lines = let(full_lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("d")))
-    counted = docs.select(
-        *keep, w.alias("_w"), lines.alias("_l"),
-        (F.length(t) - F.regexp_count(t, F.lit(f"[{SPACES}]"))).cast("long").alias("word_chars"),
-        F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count(t, F.lit(r"\p{Lu}")).alias("_capitals"),
-        F.regexp_count(t, F.lit("[!|]")).alias("_marks"))
-    return counted.select(
-        *keep, F.col("_w.n").alias("n_words"), "word_chars", "n_symbols",
+    # Few characters are counted by kind, so they are first set apart in one pass.
+    signs = F.regexp_replace(t, r"[^#*$%&|<>!\p{Lu}]+", "")
+    read = docs.select(*keep, words(F.col(text)).alias("_words"), lines.alias("_l"), signs.alias("_signs"))
+    found = lambda pattern: F.regexp_count("_signs", F.lit(pattern))
+    counted = read.select(
+        *keep, F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        found(r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         (F.col("_l.n") - F.col("_l.d")).cast("long").alias("n_dup_lines"),
-        F.col("_w.r").alias("n_repeat_words"), "_capitals", "_marks", F.col("_l.n").alias("_lines"))
+        found(r"\p{Lu}").alias("_capitals"), found("[!|]").alias("_marks"), F.col("_l.n").alias("_lines"),
+        F.transform("_words", lambda w: F.xxhash64(w)).alias("_words"))
+    return count_repeated_words(counted)
 
 
 def first_level() -> Column:
