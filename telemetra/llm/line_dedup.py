@@ -1,12 +1,14 @@
-"""Line dedup: a line stays where it first occurs; later copies and copies with one edit go.
+"""Line dedup: a line stays where it first occurs; later copies and near copies go.
 
-Equal lines are found by hash.  Lines one edit apart (a character replaced, inserted or deleted) are found
-by a segment join: a line is cut into two segments (one more than the edits allowed), so one of them is
-untouched in any such pair.  Every line is indexed by the hash of each half and its length, and probes the
-index of lines one character shorter with the halves it would have had there.  Where many lines share
-a half (templates, near copies of a document), the half that holds the edit is cut in two again, and so
-on; the lines that still meet when it is down to one character differ in that character alone.  No group of
-lines is ever compared all with all.  Candidates are verified with a banded bit-parallel edit distance.
+Equal lines are found by hash.  Near copies are at most one edit apart (a character replaced, inserted or
+deleted) for every `SPAN` characters of the shorter line.  So few edits leave a stretch of it untouched whose
+least length is known.  Of all short strings in a stretch of that length the one with the smallest hash is a
+mark, and two lines that share the stretch share its mark, at nearly the same place.  Lines of similar length
+with a common mark are candidates, verified by their edit distance.
+
+Small groups of lines with a common mark are compared all with all.  In larger ones (templates, near copies of
+a document) each line is first compared with one line of the group, another one for each mark; after that
+only lines that are not yet linked, directly or through others, are compared.
 
 Lines are compared without the white space around them.  Lines without a word are never removed.  Null texts
 stay null.  The first occurrence is the one with the smallest document id (null last), then the smallest
@@ -21,55 +23,18 @@ from pyspark.sql import functions as F
 from telemetra.llm.common import SPACES, let, saved, sized, whole_text
 from telemetra.llm.components import components
 
-EDITS = 1
-#: Shorter lines are compared only as a whole: one edit changes too much of them.
-LEAST_LENGTH = 20
-#: Lines that share a segment are paired directly up to this number; larger groups are split further.
+#: Characters for each edit allowed.  Shorter lines are compared only as a whole.
+SPAN = 20
+#: Lengths in a class differ by less than this factor.
+CLASS = 1.25
+#: Lines that share a mark are compared all with all up to this number.
 PAIRED = 16
 
 
-def within_edits(a: Column, b: Column, most: int = EDITS) -> Column:
-    """Whether two strings are at most `most` edits apart, by bit-parallel steps over a band.
-
-    Column j of the distance table is kept for the rows j - most to j + most, one bit each: where the
-    distance grows (`up`) or falls (`down`) from the row above.  A few operations on one 64-bit word turn a
-    column into the next.  `far` is the distance on the band's lowest row, then along the last row.
-    """
-    long = lambda x: F.lit(x).cast("long")
-    full = (1 << (2 * most + 1)) - 1
-    inverse = lambda x: x.bitwiseXOR(long(full))
-    bit = lambda x, i: F.getbit(x, i.cast("int")).cast("int")
-
-    def distance(x: Column, y: Column) -> Column:
-        rows = F.size(x)
-
-        def step(s: Column, char: Column, at: Column) -> Column:
-            j = at + 1
-            same = long(0)
-            for i in range(2 * most + 1):
-                same = same.bitwiseOR(F.when(F.get(x, at - most + i) == char, long(1 << i)).otherwise(long(0)))
-            level = (same.bitwiseAND(s["up"]) + s["up"]).bitwiseXOR(s["up"]).bitwiseOR(same).bitwiseOR(s["down"])
-            level = level.bitwiseAND(long(full))
-
-            def moved(d: Column) -> Column:
-                right = s["down"].bitwiseOR(inverse(d.bitwiseOR(s["up"])))
-                left = d.bitwiseAND(s["up"])
-                last = F.greatest(F.lit(0), rows - j + most)
-                far = F.when(j <= rows - most, 1 - bit(d, F.lit(2 * most))).otherwise(bit(right, last) - bit(left, last))
-                next_level = F.shiftright(d, 1)
-                return F.struct(left.bitwiseOR(inverse(next_level.bitwiseOR(right))).alias("up"),
-                                next_level.bitwiseAND(right).alias("down"), (s["far"] + far).alias("far"))
-
-            return let(level, moved)
-
-        start = F.struct(long(full - ((1 << most) - 1)).alias("up"), long(0).alias("down"), F.least(F.lit(most), rows).alias("far"))
-        # The position travels with each character, as the fold itself doesn't count.
-        chars = F.transform(y, lambda c, i: F.struct(c.alias("c"), i.alias("i")))
-        return F.aggregate(chars, start, lambda s, c: step(s, c["c"], c["i"]), lambda s: s["far"])
-
-    letters = lambda t: F.filter(F.split(t, ""), lambda c: c != "")
-    near = let(F.struct(letters(a).alias("x"), letters(b).alias("y")), lambda p: distance(p["x"], p["y"]))
-    return (F.abs(F.length(a) - F.length(b)) <= most) & (near <= most)
+def within_edits(a: Column, b: Column, most: int | Column) -> Column:
+    """Whether two strings are at most `most` edits apart; only a band of that width is computed."""
+    most = F.lit(most).cast("int")
+    return (F.abs(F.length(a) - F.length(b)) <= most) & (F.call_function("levenshtein", a, b, most) >= 0)
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -81,61 +46,72 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.withColumn("id", F.struct(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g")))
 
 
-def segment_key(line: Column) -> Column:
-    """The hash of a line without its open region [lo, hi), as a line of `short` characters sees it.
+def marks(lines: DataFrame) -> DataFrame:
+    """The marks (`key`) of each line (`h`, `n` characters).
 
-    `extra` is 1 for a line that is one character longer than `short`, else 0.
+    A line is at `home` in the class of its length and the parts its marks are in.  It also visits the parts, and
+    the class, where a shorter line that is near enough can have the same mark.
     """
-    return F.xxhash64("short", "lo", "hi", F.substr(line, F.lit(1), F.col("lo")),
-                      F.substr(line, F.col("hi") + F.col("extra") + 1, F.length(line)))
-
-
-def halves(lines: DataFrame) -> DataFrame:
-    """Each line with its two segments, as one of its own length and as one a character longer."""
-    regions = []
-    for extra in (0, 1):
-        short = F.length("line") - extra
-        middle = F.floor(short / 2).cast("int")
-        for lo, hi in ((middle, short), (F.lit(0), middle)):
-            regions.append(F.struct(short.alias("short"), lo.alias("lo"), hi.alias("hi"), F.lit(extra).alias("extra")))
-    cut = lines.where(F.length("line") >= LEAST_LENGTH).select("id", "line", F.explode(F.array(*regions)).alias("r"))
-    return cut.select("id", "line", "r.*").withColumn("key", segment_key(F.col("line")))
-
-
-def candidate_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of lines that share all but a short region; see the module's text on large groups."""
-    found = None
-    while True:
-        groups = rows.groupBy("key").agg(
-            F.count("*").alias("n"), F.min("extra").alias("e"),
-            F.min(F.when(F.col("extra") == 0, F.struct("id", "line"))).alias("lead"))
-        groups = saved(groups.where("n > 1 and e = 0").drop("e"))
-        if groups.isEmpty():
-            return found
-        rows = saved(rows.join(sized(groups, 1000), "key"))
-        direct = (F.col("n") <= PAIRED) | (F.col("lo") == F.col("hi"))
-        own, other = (rows.where(direct).select("key", F.struct("id", "line").alias(c), F.col("extra").alias(f"{c}_extra")) for c in "ab")
-        pairs = own.where("a_extra = 0").join(other, "key").where((F.col("b_extra") == 1) | (F.col("a.id") < F.col("b.id"))).select("a", "b")
-        star = rows.where(~direct & (F.col("hi") - F.col("lo") == 1) & (F.col("extra") == 0) & (F.col("id") != F.col("lead.id")))
-        pairs = saved(pairs.union(star.select(F.col("lead").alias("a"), F.struct("id", "line").alias("b"))).distinct())
-        found = pairs if found is None else found.union(pairs)
-        region = lambda lo, hi: F.struct(F.expr(lo).cast("int").alias("lo"), F.expr(hi).cast("int").alias("hi"))
-        parts = F.when(F.expr("hi - lo = 1"), F.array(region("lo", "lo"), region("hi", "hi"))).otherwise(
-            F.array(region("lo", "(lo + hi) div 2"), region("(lo + hi) div 2", "hi")))
-        rows = rows.where(~direct).select("id", "line", "short", "extra", F.explode(parts).alias("r"))
-        rows = saved(rows.select("id", "line", "short", "extra", "r.lo", "r.hi").withColumn("key", segment_key(F.col("line"))))
+    of_length = lambda n: F.floor(F.log(n) / F.log(F.lit(CLASS))).cast("int")
+    least = F.greatest(F.lit(SPAN), F.ceil(F.col("n") * SPAN / (SPAN + 1)))
+    rows = lines.select("h", "line", F.length("line").alias("n")).where(F.col("n") >= SPAN)
+    rows = rows.select("*", of_length(F.col("n")).alias("own"), F.explode(F.array_distinct(F.array(of_length(F.col("n")), of_length(least)))).alias("c"))
+    lowest = F.greatest(F.lit(SPAN), F.floor(F.pow(F.lit(CLASS), "c"))).cast("int")
+    edits = F.floor(lowest / SPAN)
+    rows = rows.select("*", F.floor(lowest / 2).cast("int").alias("part"), (F.floor(lowest * CLASS / SPAN) + 1).cast("int").alias("shift"),
+                       F.ceil((SPAN - 1) * edits / (edits + 1)).cast("int").alias("whole"))  # the untouched stretch
+    rows = rows.withColumn("i", F.explode(F.expr("sequence(0, (n + shift) div part)")))
+    rows = rows.withColumn("start", F.expr("greatest(i * part - shift, 0)"))
+    rows = rows.withColumn("piece", F.expr("substring(line, start + 1, (i + 1) * part + shift - start + whole - 1)")).where("length(piece) >= whole")
+    rows = rows.withColumn("window", F.expr("whole div 2 - 1")).withColumn("size", F.expr("whole - window + 1"))
+    hashes = F.expr("transform(sequence(1, length(piece) - size + 1), x -> xxhash64(substring(piece, x, size)))")
+    smallest = let(hashes, lambda h: F.transform(F.sequence(F.lit(1), F.size(h) - F.col("window") + 1),
+                                                 lambda x: F.array_min(F.slice(h, x, F.col("window")))))
+    here = lambda m: F.when(F.col("c") == F.col("own"), F.array_distinct(F.slice(m, F.expr("i * part - start + 1"), F.col("part")))).otherwise(
+        F.array().cast("array<bigint>"))
+    flagged = lambda m, home: F.transform(m, lambda x: F.struct(x.alias("mark"), F.lit(home).alias("home")))
+    found = let(smallest, lambda m: let(here(m), lambda own: F.concat(flagged(own, True), flagged(F.array_except(m, own), False))))
+    rows = rows.select("h", "n", "c", "i", F.explode(found).alias("m"))
+    return rows.select(F.xxhash64("m.mark", "c", "i").alias("key"), "h", "n", "m.home")
+
+
+def linked(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (`a`, `b`) of lines that are near enough, by their ids."""
+    side = lambda c: lines.select(F.col("h").alias(c), F.struct("id", "line").alias(f"{c}_line"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    most = F.floor(F.least(F.length("a_line.line"), F.length("b_line.line")) / SPAN)
+    near = both.where(within_edits(F.col("a_line.line"), F.col("b_line.line"), most))
+    return saved(near.select(F.col("a_line.id").alias("a"), F.col("b_line.id").alias("b")))
+
+
+def met(rows: DataFrame, others: DataFrame, unless: str = "false") -> DataFrame:
+    """Pairs of lines with a common mark, one of them at home, whose lengths allow them to be near."""
+    a, b = rows.where("home").alias("x"), others.alias("y")
+    fits = F.expr(f"x.h != y.h and abs(x.n - y.n) <= least(x.n, y.n) div {SPAN} and not ({unless})")
+    pairs = a.join(b, F.expr("x.key = y.key") & fits)
+    return pairs.select(F.least("x.h", "y.h").alias("a"), F.greatest("x.h", "y.h").alias("b")).distinct()
 
 
 def near_lines(lines: DataFrame) -> DataFrame | None:
-    """`id` and `class` of every line that is linked to another one by single edits; None if there is none."""
-    cut = halves(lines)
-    shared = cut.groupBy("key").agg(F.min("id.h").alias("a"), F.max("id.h").alias("b"), F.min("extra").alias("e"))
-    shared = saved(shared.where((F.col("a") != F.col("b")) & (F.col("e") == 0)).select("key"))
-    pairs = candidate_pairs(saved(cut.join(sized(shared, 24), "key", "left_semi").distinct()))
-    if pairs is None:
-        return None
-    links = pairs.distinct().where(within_edits(F.col("a.line"), F.col("b.line")))
-    return saved(components(links.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))))
+    """`id` and `class` of every line that is linked to another one by few edits; None if there is none."""
+    lines = saved(lines.where(F.length("line") >= SPAN).select("id", "line").dropDuplicates(["id"]).select("id.h", "id", "line"))
+    every = marks(lines)
+    groups = every.groupBy("key").agg(F.count("*").alias("size"), F.min("h").alias("low"), F.max("h").alias("high"), F.max("home").alias("homes"),
+                                      F.min(F.when(F.col("home"), F.struct(F.xxhash64("key", "h").alias("order"), "h", "n"))).alias("lead"))
+    groups = saved(groups.where("homes and low != high").select("key", "size", "lead"))
+    rows = saved(every.join(sized(groups, 64), "key"))
+    small, large = rows.where(F.col("size") <= PAIRED), rows.where(F.col("size") > PAIRED)
+    star = large.where(f"h != lead.h and abs(n - lead.n) <= least(n, lead.n) div {SPAN}")
+    star = star.select(F.least("h", "lead.h").alias("a"), F.greatest("h", "lead.h").alias("b"))
+    links = linked(saved(met(small, small).union(star).distinct()), lines)
+    classes = saved(components(links))
+    own = classes.select("id.h", F.col("class.h").alias("class"))
+    large = large.select("key", "h", "n", "home").join(sized(saved(own), 24), "h", "left").withColumn("class", F.coalesce("class", "h"))
+    apart = large.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key")
+    large = saved(large.join(sized(saved(apart), 16), "key", "left_semi"))
+    more = linked(saved(met(large, large, "x.class = y.class")), lines)
+    links = links.union(more)
+    return None if links.isEmpty() else saved(components(links))
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

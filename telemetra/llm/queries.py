@@ -35,7 +35,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that occur earlier, alike or one edit apart."""
+    """Every document without the lines that occur earlier, alike or nearly alike."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs).select("doc_id", F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed"), "text")
 
