@@ -10,14 +10,16 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 
 import regex
 from tokenizers import Tokenizer
 
 #: Splits text as the byte-level rule of the library does (letters, numbers and signs keep a leading space).
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters worth testing: Latin, Greek, Cyrillic and common punctuation.
-TESTED = [*range(0x530), *range(0x2000, 0x2070), 0x20AC, 0x2122]
+#: Characters worth testing: Latin, Greek, Cyrillic and common punctuation.  Combining marks are left out, as each
+#: joins with other letters.
+TESTED = [c for c in (*range(0x530), *range(0x2000, 0x2070), 0x20AC, 0x2122) if unicodedata.category(chr(c))[0] != "M"]
 
 
 def byte_letters() -> dict[int, str]:
