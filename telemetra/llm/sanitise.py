@@ -1,11 +1,12 @@
 """Find personal data in texts, and the words that would give it away.
 
-Emails, IP addresses, card and phone numbers are found by pattern and check digits.  Words beside such a
-value can still point to it once it is removed (a name, an account, an address).  How strongly is estimated
+Emails, IP addresses, card and phone numbers are found by pattern and check digits.  Other words of a text can
+still point to such a value once it is removed (a name, an account, an address).  How strongly is estimated
 from the corpus: the information that word `t` gives about value `e` is log(P(t, e) / (P(t) P(e))), and
-`-log P(e)` would be a full disclosure.  Words that reach `share` of it are reported as spans of the kind
-`term`, to be generalised or removed along with the value.  Probabilities are shares of documents; a word
-must stand beside the value in at least two documents, else chance decides.
+`-log P(e)` would be a full disclosure.  Words that reach `share` of it are reported, wherever they occur in a
+document with the value, as spans of the kind `term`, to be generalised or removed along with the value.
+Probabilities are shares of documents; a word must occur with the value in at least two documents, else
+chance decides.
 
 Null and empty texts have no spans.  Rows that repeat both id and text count as one document and get the same
 result.
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 from telemetra.llm.common import SPACES, saved, sized, small_batches, words
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-#: Words on either side of a value that may point to it.
-BESIDE = 3
 SHARE = 0.8
 
 NAME = re.compile(r"[A-Za-z0-9._%+-]")
@@ -69,60 +68,72 @@ def personal(text: str) -> list[Span]:
     return spans
 
 
-def beside(text: str, spans: list[Span]) -> list[dict]:
-    """The words next to each span that are not personal data themselves, with the value they stand by."""
-    found = []
-    taken = sorted((a, b) for _, a, b in spans)
-    free = lambda m: not any(a < m.end() and m.start() < b for a, b in taken if a <= m.end() + 1)
-    for kind, start, end in spans:
-        low = start
-        for _ in range(BESIDE):  # back over one word at a time
-            while low > 0 and text[low - 1] in SPACES:
-                low -= 1
-            while low > 0 and text[low - 1] not in SPACES and start - low < 200:
-                low -= 1
-        near = [m for m in WORD.finditer(text, low, start)]
-        after = WORD.finditer(text, end, end + 200)
-        near += [m for m, _ in zip(after, range(BESIDE))]
-        found += [{"term": m[0], "value": f"{kind}:{text[start:end]}", "start": m.start(), "end": m.end()} for m in near if free(m)]
-    return found
+def free_words(text: str, spans: list[Span]) -> Iterator[Span]:
+    """The words of a text that don't touch personal data, with their start and end."""
+    taken, i, end = sorted((a, b) for _, a, b in spans), 0, 0
+    for m in WORD.finditer(text):
+        while i < len(taken) and taken[i][0] < m.end():
+            end, i = max(end, taken[i][1]), i + 1
+        if end <= m.start():
+            yield m[0], m.start(), m.end()
 
 
 def find_values(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
-    """The columns `keep` with the `spans` of personal data and the words `beside` them."""
+    """The columns `keep` with the `spans` of personal data and their distinct `values`."""
     small_batches(docs.sparkSession)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    word = pa.struct([("term", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
             spans = [personal(t) for t in texts]
-            near = [beside(t, s) if s else [] for t, s in zip(texts, spans)]
+            values = [list({f"{k}:{t[a:b]}" for k, a, b in s}) for t, s in zip(texts, spans)]
             named = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(keep))), pa.array(named, pa.list_(span)), pa.array(near, pa.list_(word))],
-                                             [*keep, "spans", "beside"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(keep))), pa.array(named, pa.list_(span)), pa.array(values, pa.list_(pa.string()))],
+                                             [*keep, "spans", "values"])
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, text).mapInArrow(
-        batches, f"{kept}, spans array<struct<kind: string, start: int, end: int>>, "
-                 "beside array<struct<term: string, value: string, start: int, end: int>>")
+    return docs.select(*keep, text).mapInArrow(batches, f"{kept}, spans array<struct<kind: string, start: int, end: int>>, values array<string>")
 
 
-def revealing(near: DataFrame, docs: DataFrame, text: str, share: float) -> DataFrame:
-    """The pairs of `term` and `value` where the word discloses at least `share` of the value.
+def _terms(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct free words of each text."""
+    for batch in source:
+        terms = [list({w for w, _, _ in free_words(t, personal(t))}) for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.list_(pa.string()))], ["_row", "terms"])
 
-    `near` has a row for each word (`term`) beside a `value` in a document (`_row`).
+
+def _places(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place of the given terms among the free words of each text."""
+    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    for batch in source:
+        texts, terms = batch.column(1).to_pylist(), map(set, batch.column(2).to_pylist())
+        more = [[{"kind": "term", "start": a, "end": b} for w, a, b in free_words(t, personal(t)) if w in told] for t, told in zip(texts, terms)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(more, pa.list_(span))], ["_row", "more"])
+
+
+def revealing(held: DataFrame, docs: DataFrame, share: float) -> DataFrame:
+    """The `terms` of each document (`_row`) that disclose at least `share` of a value in it.
+
+    `held` has a row for each `value` of a document.  A word in more than n^(1 - share) * n_value^share of the n
+    documents can't disclose that much, so common words are dropped before they meet the values.
     """
-    pairs = near.groupBy("term", "value").agg(F.count_distinct("_row").alias("n_both")).where("n_both > 1")
-    pairs = saved(pairs)
-    values = near.groupBy("value").agg(F.count_distinct("_row").alias("n_value"))
-    terms = saved(pairs.select("term").distinct())
-    each = docs.select(F.explode(F.array_distinct(words(F.col(text)))).alias("term"))
-    counts = each.join(sized(terms, 64), "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    n = docs.count()
+    values = saved(held.groupBy("value").agg(F.count("*").alias("n_value")).where("n_value > 1"))
+    held = saved(held.join(sized(values, 80), "value"))
+    n, most = docs.count(), values.agg(F.max("n_value")).first()[0] or 0
+    limit = lambda n_value: F.pow(F.lit(float(n)), F.lit(1 - share)) * F.pow(n_value, F.lit(share)) * (1 + 1e-9)
+    holders = saved(held.select("_row").distinct())
+    texts = docs.join(sized(holders, 16), "_row", "left_semi").dropDuplicates(["_row"]).select("_row", "_text")
+    terms = saved(texts.mapInArrow(_terms, "_row long, terms array<string>").select("_row", F.explode("terms").alias("term")))
+    asked = saved(terms.groupBy("term").agg(F.count("*").alias("n")).where("n > 1").select("term"))
+    each = docs.select(F.explode(F.array_distinct(words(F.col("_text")))).alias("term"))
+    counts = each.join(sized(asked, 64), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    counts = saved(counts.where(F.col("n_term") <= limit(F.lit(float(most)))))
+    met = terms.join(sized(counts, 72), "term").join(held, "_row").where(F.col("n_term") <= limit(F.col("n_value")))
+    pairs = met.groupBy("term", "value").agg(F.count("*").alias("n_both"), F.first("n_term").alias("n_term"), F.first("n_value").alias("n_value"))
     told = F.ln(F.col("n_both") * float(n) / (F.col("n_term") * F.col("n_value")))
-    return pairs.join(values, "value").join(counts, "term").where(told >= share * F.ln(n / F.col("n_value"))).select("term", "value")
+    pairs = saved(pairs.where((F.col("n_both") > 1) & (told >= share * F.ln(n / F.col("n_value")))).select("term", "value"))
+    return terms.join(held, "_row").join(sized(pairs, 120), ["term", "value"]).groupBy("_row").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text", share: float = SHARE) -> DataFrame:
@@ -130,10 +141,10 @@ def find_personal_data(docs: DataFrame, keep: list[str], key: str = "doc_id", te
     names = [f"_k{i}" for i in range(len(keep))]
     rows = docs.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], F.xxhash64(key, text).alias("_row"), F.col(text).alias("_text"))
     found = saved(find_values(rows, [*names, "_row"], "_text"))
-    near = found.where(F.size("beside") > 0).select("_row", F.explode("beside").alias("w")).select("_row", "w.*")
-    told = saved(revealing(near, rows, "_text", share))
-    extra = near.join(sized(told, 120), ["term", "value"]).groupBy("_row").agg(F.array_sort(F.collect_set(
-        F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("more"))
+    held = found.select("_row", F.explode("values").alias("value")).distinct()
+    told = saved(revealing(held, rows, share))
+    texts = rows.select("_row", "_text").join(told, "_row").dropDuplicates(["_row"])
+    extra = texts.mapInArrow(_places, "_row long, more array<struct<kind: string, start: int, end: int>>")
     every = found.join(sized(saved(extra), 200), "_row", "left")
     return every.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], F.when(
         F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")).alias("spans"))
