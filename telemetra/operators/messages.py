@@ -21,6 +21,15 @@ from telemetra.functions.times import iso_epoch_seconds, now_epoch, now_iso, res
 
 POSITION = ["topic_partition", "msg_offset"]
 
+# The number of a message's topic partition in a store, where the messages have been given one.
+SOURCE = "source"
+
+
+def _position(staged: DataFrame) -> list[Column]:
+    """The columns that tell messages apart, as every output keeps them."""
+    return [F.col(c) for c in (*POSITION, SOURCE) if c in staged.columns]
+
+
 # Reasons for messages no family can use.
 _EMPTY = "empty value"
 _BAD_UTF8 = "invalid UTF-8"
@@ -28,15 +37,15 @@ _BAD_JSON = "not a single JSON object"
 _BAD_PAYLOAD = "object member is not a JSON object"
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Every message with `msg`, its parsed JSON object (null when unusable), and `problem`."""
+def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every message with `msg`, its parsed JSON object (null when unusable), `problem` and the columns `carry`."""
     J.allow_duplicate_keys(messages.sparkSession)
     text = J.decode_utf8(F.col("value"))
     msg, marked = J.parse_json_object_marked(F.col("_text"), F.col("_first"))
     problem = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(_EMPTY))
                .when(F.col("_text").isNull(), F.lit(_BAD_UTF8))
                .when(F.col("msg").isNull(), F.lit(_BAD_JSON)))
-    return (messages.select(*POSITION, "value").withColumn("_text", text)
+    return (messages.select(*POSITION, *carry, "value").withColumn("_text", text)
             .withColumn("_first", J.parse_alone(F.col("_text")))
             .withColumn("msg", msg).withColumn("_marked", F.coalesce(marked, F.lit(False)))
             .withColumn("problem", problem).drop("_text", "_first", "value"))
@@ -150,10 +159,11 @@ def route(messages: DataFrame, family: Family) -> DataFrame:
     return decoded.where(claims(family, F.col("msg"))).select(*POSITION)
 
 
-def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id: int = 0) -> DataFrame:
+def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id: int = 0,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per message with what every ingest output is computed from.
 
-    Columns: the position; `problem` (why no family can use the message, else null); the
+    Columns: the position; those named in `carry`, as they are; `problem` (why no family can use the message, else null); the
     envelope columns of `with_envelope`; a claim flag `<code>_claim` per family; the event time
     parsed once (`_time_epoch`, null when absent or not ISO-8601); and the job's clock `_now`
     (epoch seconds) and `_batch_id`.  The per-family reading, reason and document
@@ -161,7 +171,7 @@ def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id
     `rejects`, ...), so each output's projection stays small.
     """
     now = resolve_now(now)
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages, carry)
     env = with_envelope(decoded)
     payload_bad = F.col("_obj_present") & ~F.col("_obj_obj")
     problem = F.coalesce(F.col("problem"), F.when(payload_bad, F.lit(_BAD_PAYLOAD)))
@@ -294,12 +304,12 @@ def _rows_where(staged: DataFrame, cond: Column, cols: list[Column]) -> DataFram
 def readings(staged: DataFrame, family: Family) -> DataFrame:
     """Accepted readings of one family: the position and the table's columns."""
     text = family_text(family)
-    return _rows_where(staged, _stored(staged, family), [F.col(c) for c in POSITION] + [text[c].alias(c) for c in family.columns])
+    return _rows_where(staged, _stored(staged, family), _position(staged) + [text[c].alias(c) for c in family.columns])
 
 
 def documents(staged: DataFrame, family: Family) -> DataFrame:
     """One document per accepted reading of one family, as JSON text."""
-    return _rows_where(staged, _stored(staged, family), [F.col(c) for c in POSITION] + [family_document(family).alias("doc")])
+    return _rows_where(staged, _stored(staged, family), _position(staged) + [family_document(family).alias("doc")])
 
 
 def unrouted(staged: DataFrame) -> DataFrame:
@@ -309,7 +319,7 @@ def unrouted(staged: DataFrame) -> DataFrame:
         claimed = claimed | F.col(f"{fam.code}_claim")
     keep = F.col("_parsed") & F.col("problem").isNull() & ~claimed
     return _rows_where(staged, keep, [
-        *[F.col(c) for c in POSITION],
+        *_position(staged),
         F.timestamp_seconds(F.col("_time_epoch")).alias("time"),
         *[_text_at(path).alias(name) for name, path in (
             ("device_name", "$.deviceInfo.deviceName"), ("tenant_name", "$.deviceInfo.tenantName"),
@@ -326,8 +336,8 @@ def rejects(staged: DataFrame) -> DataFrame:
         entries.append(F.struct(F.lit(fam.code).alias("family"),
                                 _reason(staged, fam).alias("reason")))
     found = F.filter(F.array(*entries), lambda e: e["reason"].isNotNull())
-    return (staged.select(*POSITION, F.explode(found).alias("r"))
-            .select(*POSITION, "r.family", "r.reason"))
+    return (staged.select(*_position(staged), F.explode(found).alias("r"))
+            .select(*_position(staged), "r.family", "r.reason"))
 
 
 def multi_family(staged: DataFrame) -> DataFrame:

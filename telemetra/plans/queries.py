@@ -30,7 +30,7 @@ from telemetra.session import checkpoint_dir, store_root
 from telemetra.sources.exports import read_export
 from telemetra.sources.messages import read_message_stream, read_messages
 from telemetra.sources.tables import path_exists, read_table, table_path
-from telemetra.streaming.ingest import batch_counts, run_ingest_stream
+from telemetra.streaming.ingest import batch_counts, run_ingest_stream, stream_job
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -438,8 +438,9 @@ def stream_batch_counts(spark: SparkSession, root: str, now: dt.datetime | None
                         store: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Rows stored per micro-batch and family by a run of the ingest stream."""
     store = store or _job_store(spark, "stream")
-    run_ingest_stream(_message_stream(spark, root, options), store, None, now)
-    return batch_counts(store)
+    checkpoint = f"{store}/_checkpoint"
+    run_ingest_stream(_message_stream(spark, root, options), store, checkpoint, now)
+    return batch_counts(store, stream_job(checkpoint))
 
 
 def fan_out_writes(spark: SparkSession, root: str, now: dt.datetime | None = None,

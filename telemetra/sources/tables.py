@@ -5,12 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _file_system(path: str):
+    """A path of any file system that Spark reads, and that file system."""
+    spark = SparkSession.active()
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def matching_paths(pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards, in its file system, local or remote."""
+    path, fs = _file_system(pattern)
+    return [str(f.getPath()) for f in fs.globStatus(path) or []]
+
+
 def path_exists(pattern: str) -> bool:
     """Whether a path (with wildcards if need be) exists in its file system, local or remote."""
-    spark = SparkSession.active()
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
+    return bool(matching_paths(pattern))
+
+
+def delete_path(path: str) -> None:
+    """Delete a folder.  Only for folders that the calling object has itself written."""
+    where, fs = _file_system(path)
+    fs.delete(where, True)
 
 
 def table_path(root: str, name: str) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from telemetra.families import FAMILIES
 from telemetra.plans.ingest import run_batch, stored_counts
+from telemetra.plans.ledger import Ledger
 from telemetra.plans.sinks import FolderSink
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ def stream_job(checkpoint: str) -> str:
 
 
 def batch_handler(readings_sink, documents_sink, now: dt.datetime | None, staging_root: str | None, job: str,
-                  attempts: int = 3, delay: float = 2.0):
+                  attempts: int = 3, delay: float = 2.0, ledger: Ledger | None = None):
     """The foreachBatch function: ingest one micro-batch and log rows stored per family.
 
     Without `now`, each micro-batch takes the time at which it starts.
@@ -39,7 +40,8 @@ def batch_handler(readings_sink, documents_sink, now: dt.datetime | None, stagin
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        report = run_batch(batch, readings_sink, documents_sink, now, int(batch_id), staging_root, attempts, delay, job)
+        report = run_batch(batch, readings_sink, documents_sink, now, int(batch_id), staging_root, attempts, delay, job,
+                           ledger, int(batch_id))
         log.info("micro-batch %d stored %s", batch_id,
                  ", ".join(f"{f.code}={report[f.table]['rows']}" for f in FAMILIES))
 
@@ -50,7 +52,8 @@ def start_ingest_stream(messages: DataFrame, store: str, checkpoint: str, now: d
                         trigger: dict | None = None, readings_sink=None, documents_sink=None):
     """Start the streaming ingest of `messages` (a streaming DataFrame of the topic)."""
     job = stream_job(checkpoint)
-    handler = batch_handler(readings_sink or FolderSink(store), documents_sink or FolderSink(store), now, f"{store}/_staging", job)
+    handler = batch_handler(readings_sink or FolderSink(store), documents_sink or FolderSink(store), now, f"{store}/_staging", job,
+                            ledger=Ledger(store, job))
     writer = messages.writeStream.queryName(job).foreachBatch(handler).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -66,10 +69,10 @@ def run_ingest_stream(messages: DataFrame, store: str, checkpoint: str | None =
     return stored_counts(FolderSink(store), stream_job(checkpoint))
 
 
-def batch_counts(store: str) -> DataFrame:
-    """Rows stored per micro-batch and family, from the reading tables."""
+def batch_counts(store: str, job: str) -> DataFrame:
+    """Rows that a stream has stored per micro-batch and family, from the reading tables."""
     counts = SparkSession.active().createDataFrame([], "batch_id long, family string, rows long")
     for f in FAMILIES:
-        if (rows := FolderSink(store).read(f.table)) is not None:
+        if (rows := FolderSink(store).read(f.table, job)) is not None:
             counts = counts.union(rows.groupBy(F.col("batch_id").cast("long")).count().select("batch_id", F.lit(f.code), "count"))
     return counts

@@ -14,6 +14,7 @@ from telemetra.plans import forecast as Fc
 from telemetra.plans import ingest as In
 from telemetra.plans import publish as Pu
 from telemetra.plans import queries as Q
+from telemetra.plans.ledger import Ledger
 from telemetra.plans.sinks import FolderSink
 
 NOW = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -33,30 +34,74 @@ def tables(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+def check_ids(store):
+    for fam in FAMILIES:
+        ids = FolderSink(store).read(fam.table).select("id")
+        assert ids.distinct().count() == ids.count() > 0
+
+
 def test_jobs_add_up_in_one_store_and_reruns_change_nothing(spark, tables, tmp_path):
     store = str(tmp_path)
     topic = spark.read.parquet(f"{tables}/sensor_messages.parquet")
     jobs = [lambda: In.ingest_messages(topic.where("topic_partition = 0"), store, NOW),
             lambda: In.ingest_messages(topic.where("topic_partition > 0"), store, NOW),
             lambda: Q.backfill_from_exports(spark, tables, NOW, store=store)]
-    want = dict.fromkeys(In.TARGETS, 0)
-    for _ in range(2):
-        counts = [rows_by_target(job()) for job in jobs]
-        want = {t: sum(c[t] for c in counts) for t in In.TARGETS}
-        assert rows_by_target(In.stored_counts(FolderSink(store))) == want
-    assert want[DISTANCE.table] > 0
-    for fam in FAMILIES:
-        ids = FolderSink(store).read(fam.table).select("id")
-        assert ids.distinct().count() == ids.count()
+    added = [rows_by_target(job()) for job in jobs]
+    want = {t: sum(c[t] for c in added) for t in In.TARGETS}
+    assert rows_by_target(In.stored_counts(FolderSink(store))) == want
+    assert all(c[DISTANCE.table] > 0 for c in added)
+    for job in jobs:
+        assert rows_by_target(job()) == dict.fromkeys(In.TARGETS, 0)
+    assert rows_by_target(In.stored_counts(FolderSink(store))) == want
+    check_ids(store)
 
 
-def test_export_positions_do_not_depend_on_the_files(spark, tables):
+def test_a_growing_topic_and_a_second_one_with_equal_offsets(spark, tables, tmp_path):
+    topic = spark.read.parquet(f"{tables}/sensor_messages.parquet")
+    whole = rows_by_target(In.ingest_messages(topic, str(tmp_path / "whole"), NOW))
+    store = str(tmp_path / "s")
+    # The gap at the odd offsets is filled later; a stream then finds nothing left of this topic.
+    grown = [In.ingest_messages(df, store, NOW) for df in (topic.where("msg_offset < 90 and msg_offset % 2 = 0"), topic.where("msg_offset < 120"), topic)]
+    added = [rows_by_target(df) for df in grown]
+    assert {t: sum(a[t] for a in added) for t in In.TARGETS} == whole and all(a[AIR.table] > 0 for a in added)
+    assert rows_by_target(Q.ingest_stream(spark, tables, NOW, store=store)) == dict.fromkeys(In.TARGETS, 0)
+    assert Q.stream_batch_counts(spark, tables, NOW, store=store).count() == 0
+    assert rows_by_target(In.ingest_messages(topic.withColumn("topic", F.lit("other")), store, NOW)) == whole
+    assert rows_by_target(In.stored_counts(FolderSink(store))) == {t: 2 * n for t, n in whole.items()}
+    check_ids(store)
+
+
+def test_a_failed_load_leaves_nothing_behind(spark, tables, tmp_path):
+    class Broken(FolderSink):
+        def write(self, df, target):
+            if target == AIR.table:
+                raise OSError("store unavailable")  # made up for the test
+            super().write(df, target)
+
+    store = str(tmp_path)
+    topic = spark.read.parquet(f"{tables}/sensor_messages.parquet")
+    ledger = Ledger(store, "batch")
+    with pytest.raises(OSError):
+        In.run_batch(topic, Broken(store), Broken(store), NOW, 0, f"{store}/_staging", 1, job="batch-0", ledger=ledger)
+    air = topic.where(F.col("value").cast("string").contains('"co2"') & ~F.col("value").cast("string").contains('"distance"'))
+    assert FolderSink(store).read(DISTANCE.table).count() > 0
+    added = rows_by_target(In.ingest_messages(air, store, NOW))
+    assert added[DISTANCE.table] == 0 < added[AIR.table]
+    assert rows_by_target(In.stored_counts(FolderSink(store))) == added
+
+
+def test_exports_are_known_by_their_rows(spark, tables, tmp_path):
+    """The same rows in other files are the same export, and thousands of exports share no number."""
+    store = str(tmp_path)
     export = spark.read.parquet(f"{tables}/{AIR.export}.parquet")
-    places = lambda df: {(r[0], r[1], bytes(r[2])) for r in Pu.exports_as_topic({AIR.export: df}, NOW).select(
-        "topic_partition", "msg_offset", "value").collect()}
-    split = places(export.repartition(150))
-    assert split == places(export) and len({p[:2] for p in split}) == len(split)
-    assert all(p[0] < 0 and 0 < p[1] <= len(split) for p in split)
+    assert rows_by_target(Pu.backfill_from_exports({AIR.export: export}, store, NOW))[AIR.table] > 0
+    assert rows_by_target(Pu.backfill_from_exports({AIR.export: export.repartition(50)}, store, NOW))[AIR.table] == 0
+    check = Ledger(store, "exports")
+    many = spark.range(9000).selectExpr("concat('air_export:', id div 3) as topic", "cast(id % 3 as int) as topic_partition", "id % 7 as msg_offset")
+    check.record(check.numbered(many), check.next_number())
+    numbers = check.entries().select("topic", "topic_partition", "source").distinct()
+    assert numbers.count() == numbers.select("source").distinct().count() > 9000
+    assert check.untaken(many).count() == 0
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"])
