@@ -64,6 +64,13 @@ def json_text(v: Column, marked: Column) -> Column:
     return F.when(infinite, F.concat(F.lit('"\\u0000'), F.substring(js, 2, 16))).otherwise(js)
 
 
+def object_text(v: Column, marked: Column) -> Column:
+    """An object as JSON text whose members are written by `json_text`; null stays null."""
+    members = F.transform(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
+                          lambda m: F.concat(json_string_text(m["key"]), F.lit(":"), json_text(m["value"], marked)))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 def allow_duplicate_keys(spark) -> None:
     """JSON objects with a repeated key keep its last value, as common JSON readers do."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -324,7 +324,7 @@ def unrouted(staged: DataFrame) -> DataFrame:
         *[_text_at(path).alias(name) for name, path in (
             ("device_name", "$.deviceInfo.deviceName"), ("tenant_name", "$.deviceInfo.tenantName"),
             ("Address", "$.deviceInfo.tags.Address"), ("Location", "$.deviceInfo.tags.Location"))],
-        F.when(F.col("_marked"), J.restore_nonfinite(F.to_json(F.col("_object"))))
+        F.when(F.col("_marked"), J.restore_nonfinite(J.object_text(F.col("_object"), F.col("_marked"))))
         .otherwise(F.to_json(F.col("_object"))).alias("data_json"),
     ])
 

@@ -22,6 +22,7 @@ from telemetra.operators import models as Mo
 from telemetra.operators import reports as R
 from telemetra.operators import series as Se
 from telemetra.operators import trees as Tr
+from telemetra.operators import upkeep as Up
 from telemetra.plans import forecast as Fc
 from telemetra.plans import ingest as In
 from telemetra.plans import publish as Pu
@@ -30,6 +31,7 @@ from telemetra.session import checkpoint_dir, store_root
 from telemetra.sources.exports import read_export
 from telemetra.sources.messages import read_message_stream, read_messages
 from telemetra.sources.tables import path_exists, read_table, table_path
+from telemetra.streaming import tables as St
 from telemetra.streaming.ingest import batch_counts, run_ingest_stream, stream_job
 
 
@@ -415,6 +417,32 @@ def band_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return R.band_accuracy(read_table(spark, root, "confusion_cells"))
 
 
+# ---- upkeep of the stores -------------------------------------------------------------------
+
+def device_silence(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors that stopped sending or had long gaps: first and last time heard and the longest silence."""
+    return Up.device_silence(dict(zip(FAMILIES, _readings(spark, root))))
+
+
+def unique_readings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the reading tables to `store` with each reading once; returns the kept ids and their copies.
+
+    The tables read are left as they are; jobs and reports then use the new store.
+    """
+    store = store or _job_store(spark, "unique")
+    kept = []
+    for f, rows in zip(FAMILIES, _readings(spark, root)):
+        unique = Up.unique_rows(rows).checkpoint()  # the table and the report show the same rows
+        unique.drop("copies").write.mode("errorifexists").parquet(f"{store}/{f.table}")
+        kept.append(unique.select(F.lit(f.code).alias("family"), "id", "copies"))
+    return kept[0].union(kept[1]).union(kept[2])
+
+
+def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """How far the stored forecasts were off the readings that came in later, per series, model and hours ahead."""
+    return Up.forecast_errors(read_table(spark, root, "forecasts"), Se.remove_outliers(Se.build_series(*_readings(spark, root))))
+
+
 # ---- streaming ------------------------------------------------------------------------------
 
 def _message_stream(spark: SparkSession, root: str, options: dict[str, str] | None) -> DataFrame:
@@ -452,3 +480,14 @@ def fan_out_writes(spark: SparkSession, root: str, now: dt.datetime | None = Non
     rows = [(t, "documents" if t in In.DOCUMENT_TARGETS else "readings", r["attempts"], r["written"], r["rows"])
             for t, r in report.items()]
     return spark.createDataFrame(rows, "target string, store string, attempts int, written boolean, rows long")
+
+
+def hourly_history(spark: SparkSession, root: str, store: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Keep an hourly history of every device and series up to date as messages arrive, late ones included."""
+    return St.run_hourly_history(_message_stream(spark, root, options), store or _job_store(spark, "history"))
+
+
+def reading_alerts(spark: SparkSession, root: str, store: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """An alert for every arriving measurement outside its series' 3-sigma range in the stored history."""
+    series = Se.build_series(*_readings(spark, root))
+    return St.run_reading_alerts(_message_stream(spark, root, options), series, store or _job_store(spark, "alerts"))

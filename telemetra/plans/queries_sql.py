@@ -285,3 +285,32 @@ EXPORT_ROW_COUNTS = " UNION ALL ".join(
     + ") AS blank_rows, count(*) - count(*) FILTER (WHERE "
     + " AND ".join(f"({c} IS NULL OR {c} IN ({_NA}))" for c in cols) + f") AS messages FROM {t}"
     for t, cols in _EXPORT_COLUMNS.items())
+
+_READING_TABLES = (("EM310", "distance_readings", "device_name"), ("EM500", "air_readings", "device_name"),
+                   ("WS302", "sound_readings", "tenant_name"))
+
+DEVICE_SILENCE = "WITH heard AS (" + " UNION ALL ".join(
+    f"SELECT '{f}' AS family, {d} AS device, time, lead(time) OVER (PARTITION BY {d} ORDER BY time) AS next "
+    f"FROM {t} WHERE time IS NOT NULL" for f, t, d in _READING_TABLES) + """),
+longest AS (
+  SELECT family, device, time, epoch(next) - epoch(time) AS gap,
+    row_number() OVER (PARTITION BY family, device ORDER BY epoch(next) - epoch(time) DESC NULLS LAST, time) AS place
+  FROM heard)
+SELECT h.family, h.device, count(*), min(h.time), max(h.time), max(l.gap)::DOUBLE, max(CASE WHEN l.gap IS NOT NULL THEN l.time END)
+FROM heard h JOIN longest l ON l.family = h.family AND l.device IS NOT DISTINCT FROM h.device AND l.place = 1
+GROUP BY h.family, h.device
+"""
+
+UNIQUE_READINGS = " UNION ALL ".join(
+    f"SELECT '{f}', first_id, copies FROM (SELECT COLUMNS(* EXCLUDE (id, created_at)), min(id) AS first_id, count(*) AS copies "
+    f"FROM {t} GROUP BY ALL)" for f, t, _ in _READING_TABLES)
+
+FORECAST_ERRORS = "WITH " + _CLEAN_CTE + """,
+actual AS (SELECT series, timestamp_num // 3600 AS hour, avg(label) AS actual FROM flagged WHERE inside GROUP BY ALL),
+made AS (SELECT *, row_number() OVER (PARTITION BY run_id, series ORDER BY forecast_time) AS step FROM forecasts),
+off AS (
+  SELECT m.series, m.model, m.step, CASE WHEN isfinite(m.prediction) THEN m.prediction - a.actual END AS error
+  FROM made m LEFT JOIN actual a ON a.series = m.series AND a.hour = epoch(m.forecast_time)::BIGINT // 3600)
+SELECT series, model, step::INT, count(*), count(error), avg(abs(error)), sqrt(avg(error * error)), avg(error)
+FROM off GROUP BY series, model, step
+"""

@@ -166,6 +166,10 @@ def test_only_a_single_json_object_is_a_message(spark):
     assert [(r["msg_offset"], r["distance"]) for r in M.readings(staged, DISTANCE).collect()] == [(1, "Infinity")]
     assert sorted((r["msg_offset"], r["reason"][:4]) for r in M.rejects(staged).collect()) == [(0, "bare"), (2, "time")]
     assert [r["device_name"] for r in M.unrouted(staged).collect()] == [None]
+    payload = ['{"object":{"a":1e400,"b":"Infinity","c\\"":[1,{"d":null}],"e":-1e999}}', '{"object":{}}', '{"x":1e400}']
+    kept = {r["msg_offset"]: r["data_json"] for r in M.unrouted(M.stage_messages(as_topic(spark, payload), NOW)).collect()}
+    assert json.loads(kept[0]) == {"a": float("inf"), "b": "Infinity", 'c"': [1, {"d": None}], "e": -float("inf")}
+    assert kept[1] == "{}" and kept[2] is None
     codes = M.multi_family(M.stage_messages(as_topic(spark, ['{"object":{"distance":1,"co2":1}}', '{"object":{"co2":1}}']), NOW)).collect()
     assert [(r["msg_offset"], r["families"]) for r in codes] == [(0, ["EM310", "EM500"])]
 
