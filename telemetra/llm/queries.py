@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import bpe, line_dedup, minhash, mixing, neighbours, passages, pieces, quality, sanitise, url_filter
+from telemetra.llm import (bpe, collocations, line_dedup, minhash, mixing, neighbours, passages, pieces, quality, sanitise, url_filter,
+                           vector_groups)
 from telemetra.llm import token_counts as token_counter
 from telemetra.llm.common import small_batches, whole_text
 from telemetra.sources.tables import read_table
@@ -83,3 +84,13 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of fifty words or more that documents share with others."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicate vectors that each vector belongs to, and how many it is linked with."""
+    return vector_groups.vector_groups(read_table(spark, root, "embeddings"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
