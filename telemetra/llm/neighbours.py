@@ -10,8 +10,10 @@ probability `SURE`.
 The vectors are dealt over blocks of bounded size, each with its own tree, and the queries are sent to the
 blocks in bounded groups.  Each query keeps its best k of every block, then of all blocks.
 
-Vectors that are null, zero, or hold null or non-finite components take no part.  Equal vectors are indexed
-once, with their k + 1 smallest ids, as no more of them can be in an answer.  Ties go to the smaller id.
+Vectors that are null, zero, or hold null or non-finite components take no part, and only vectors of the same
+length are compared.  Equal vectors are indexed once, with their k + 1 smallest ids, as no more of them can be in
+an answer.  Ties go to the smaller id.  A query stored several times is answered once; if rows with its id hold
+different vectors, the first of these in order asks.
 """
 
 from __future__ import annotations
@@ -24,13 +26,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.common import saved
+from telemetra.llm.vector_groups import unit
 
 DIMENSIONS = 8
 SURE = 0.95
-LEAF = 64
+LEAF = 512
 #: Distinct vectors in a block, and queries sent to a block at once.
-BLOCK = 20_000
-ASKED = 2_000
+BLOCK = 50_000
+ASKED = 10_000
+#: Cosines that differ by less may be equal.
+ROUNDING = 1e-12
+#: Pairs whose vectors are multiplied at once.
+ROWS = 100_000
 
 
 def chi_square_quantile(p: float, dimensions: int) -> float:
@@ -57,34 +64,35 @@ def leaves(points: np.ndarray) -> list[np.ndarray]:
     return done
 
 
-def cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The cosine of each row of `x` with `y`, in double precision."""
-    return (x * y).sum(1) / (np.sqrt((x * x).sum(1)) * math.sqrt((y * y).sum()))
+def search(data: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `k` rows of `data` with the largest cosines for each query, and those equal to the last of them.
 
-
-def search(data: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the rows of `data` with the largest cosines, ties included, and those cosines."""
+    Returns places of queries, places of rows, and cosines.  Every query goes through the cells in the order of
+    their distance from it; queries that are at the same cell are compared with it together.
+    """
     directions = np.random.default_rng(0).standard_normal((data.shape[1], DIMENSIONS))
-    unit = lambda v: v / np.sqrt((v * v).sum(1))[:, None]
-    points, asked = unit(data) @ directions, unit(queries) @ directions
+    data, queries = unit(data), unit(queries)
+    points, asked = data @ directions, queries @ directions
     cells = leaves(points)
-    low = np.stack([points[c].min(0) for c in cells])
-    high = np.stack([points[c].max(0) for c in cells])
-    limit, found = chi_square_quantile(SURE, DIMENSIONS), []
-    for query, point in zip(queries, asked):
-        away = (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(1)
-        rows, scores, worst = [], np.empty(0), math.inf
-        for cell in np.argsort(away):
-            if away[cell] > limit * worst:
-                break
-            rows.append(cells[cell])
-            scores = np.concatenate([scores, cosines(data[cells[cell]], query)])
-            if len(scores) >= k:
-                worst = 2 - 2 * np.partition(scores, -k)[-k]  # the squared distance of the k-th best
-        rows = np.concatenate(rows)
-        best = scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -2)
-        found.append((rows[best], scores[best]))
-    return found
+    away = np.stack([(np.maximum(np.maximum(points[c].min(0) - asked, asked - points[c].max(0)), 0) ** 2).sum(1) for c in cells], axis=1)
+    order, limit = np.argsort(away, axis=1), chi_square_quantile(SURE, DIMENSIONS)
+    best, found = np.full((len(queries), k), -2.0), []
+    for step in range(len(cells)):
+        cell = order[:, step]
+        # The squared distance of the k-th best decides how far cells may lie off.
+        seeking = (away[np.arange(len(queries)), cell] <= limit * (2 - 2 * best.min(1))) | (best.min(1) == -2)
+        if not seeking.any():
+            break
+        for c in np.unique(cell[seeking]):
+            who = np.flatnonzero(seeking & (cell == c))
+            scores = queries[who] @ data[cells[c]].T
+            best[who] = np.partition(np.concatenate([best[who], scores], axis=1), -k, axis=1)[:, -k:]
+            query, row = np.nonzero(scores >= best[who].min(1)[:, None] - ROUNDING)
+            found.append((who[query], cells[c][row]))
+    query, row = (np.concatenate(x) for x in zip(*found))
+    scores = np.concatenate([(queries[query[i:i + ROWS]] * data[row[i:i + ROWS]]).sum(1) for i in range(0, len(query), ROWS)])
+    kept = scores >= best.min(1)[query] - ROUNDING
+    return query[kept], row[kept], scores[kept]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -97,19 +105,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
     same = Window.partitionBy("v").orderBy("id")
     few = usable(vectors).withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
     data = saved(few.groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids")))
-    asked = saved(usable(queries))
+    asked = saved(usable(queries).groupBy("id").agg(F.min("v").alias("v")))
     blocks, parts = (max(1, -(-df.count() // most)) for df, most in ((data, BLOCK), (asked, ASKED)))
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = data.select("ids", "v", F.pmod(F.xxhash64("v"), F.lit(blocks)).cast("int").alias("block"), numbers(parts).alias("part"))
     right = asked.select("id", "v", numbers(blocks).alias("block"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"))
 
     def best(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if block.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
-        # k + 1, as one answer may be the query itself.
-        found = search(np.stack(block["v"]), np.stack(queries["v"]), k + 1)
-        return pd.concat([pd.DataFrame({"query_id": q, "ids": block["ids"].to_numpy()[rows], "score": scores})
-                          for q, (rows, scores) in zip(queries["id"], found)])
+        answers = [pd.DataFrame({"query_id": [], "ids": [], "score": []})]
+        for length, asking in queries.groupby(queries["v"].map(len)):
+            same = block[block["v"].map(len) == length]
+            if len(same):
+                # k + 1, as one answer may be the query itself.
+                query, row, scores = search(np.stack(same["v"]), np.stack(asking["v"]), k + 1)
+                answers.append(pd.DataFrame({"query_id": asking["id"].to_numpy()[query], "ids": same["ids"].to_numpy()[row], "score": scores}))
+        return pd.concat(answers[1:] or answers)
 
     pairs = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInPandas(
         best, "query_id long, ids array<long>, score double")
