@@ -117,10 +117,11 @@ def band(value: Column, p33: Column, p66: Column) -> Column:
     return F.when(value < p33, F.lit(BANDS[0])).when(value < p66, F.lit(BANDS[1])).otherwise(F.lit(BANDS[2]))
 
 
-def assign_bands(scored: DataFrame, thresholds: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def assign_bands(scored: DataFrame, thresholds: DataFrame, keys: list[str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The true and the predicted band of each scored row, with the columns `carry`."""
     keys = keys or ["series"]
     joined = scored.join(_bcast(thresholds, keys), keys, "inner")
-    return joined.select(*keys, "id", band(F.col("label"), F.col("p33"), F.col("p66")).alias("true_band"),
+    return joined.select(*keys, *carry, "id", band(F.col("label"), F.col("p33"), F.col("p66")).alias("true_band"),
                          band(F.col("prediction"), F.col("p33"), F.col("p66")).alias("predicted_band"))
 
 

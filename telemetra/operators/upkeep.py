@@ -1,4 +1,4 @@
-"""Upkeep of stored readings: silent sensors, readings stored twice, and how forecasts turned out."""
+"""Upkeep of stored readings: silent and failing sensors, current values, readings stored twice, and how forecasts turned out."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.families import Family
-from telemetra.functions.numbers import is_finite
+from telemetra.functions.numbers import decimal_number, is_finite
 
 
 def device_silence(readings: dict[Family, DataFrame]) -> DataFrame:
@@ -40,6 +40,47 @@ def device_silence(readings: dict[Family, DataFrame]) -> DataFrame:
                         F.col("gap.start").alias("gap_start"))
 
 
+def current_values(readings: dict[Family, DataFrame]) -> DataFrame:
+    """The newest value of each series of every device, by time, then id; one aggregation without a sort."""
+    parts = []
+    for f, df in readings.items():
+        values = F.explode(F.array(*[F.struct(F.lit(s).alias("series"), decimal_number(F.col(c)).alias("value")) for s, c in f.series]))
+        parts.append(df.where(F.col("time").isNotNull()).select(F.col(f.identity).alias("device"), "id", "time", "Address", "Location", values.alias("v")))
+    rows = reduce(DataFrame.unionAll, parts).where("v.value is not null")
+    newest = F.max(F.struct(F.unix_seconds("time").alias("seconds"), "id", "time", "v.value", "Address", "Location"))
+    return rows.groupBy("v.series", "device").agg(newest.alias("newest")).select(
+        "series", "device", *[f"newest.{c}" for c in ("id", "time", "value", "Address", "Location")])
+
+
+def status_episodes(readings: dict[Family, DataFrame]) -> DataFrame:
+    """Unbroken runs of abnormal statuses per source and device, with the normal reading that ended each.
+
+    The readings of a run are those with the same next normal one.  It is looked for within the day first; days
+    without one are then settled from a table of days.  So no task sorts more than a day of a device.
+    """
+    parts = []
+    for f, df in readings.items():
+        names = {s: f"{c}_status" for s, c in f.series} if "status" not in f.columns else {f.code: "status"}
+        each = F.explode(F.array(*[F.struct(F.lit(s).alias("source"), F.col(c).alias("status")) for s, c in names.items()]))
+        parts.append(df.where(F.col("time").isNotNull()).select(F.col(f.identity).alias("device"), F.struct("time", "id").alias("at"), each.alias("s")))
+    status = F.lower(F.regexp_replace("s.status", r"(?U)^\s+|\s+$", ""))
+    rows = reduce(DataFrame.unionAll, parts).select("s.source", "device", F.to_date("at.time").alias("day"), "at", status.alias("status"))
+    rows = rows.where(~F.col("status").isin("", "null")).withColumn("normal", F.when(F.col("status") == "normal", F.col("at")))
+    keys = ["source", "device"]
+    later = Window.partitionBy(*keys, "day").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = rows.withColumn("next", F.last("normal", ignorenulls=True).over(later)).groupBy(*keys, "day", "next").agg(
+        F.min("normal").alias("normal"), F.min(F.when(F.col("normal").isNull(), F.col("at"))).alias("first"),
+        F.max(F.when(F.col("normal").isNull(), F.col("at"))).alias("last"), F.count_if(F.col("normal").isNull()).alias("readings"))
+    # The first normal reading of the days after this one, for the run that is open at the end of the day.
+    days = runs.groupBy(*keys, "day").agg(F.min("normal").alias("normal"))
+    after = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("source").alias("_s"), F.col("device").alias("_d"), F.col("day").alias("_day"), F.last("normal", ignorenulls=True).over(after).alias("later"))
+    runs = runs.where("readings > 0").join(days, F.expr("source = _s and device <=> _d and day = _day"))
+    whole = runs.groupBy(*keys, F.coalesce("next", "later").alias("end")).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("readings").alias("readings"))
+    return whole.select(*keys, F.col("first.id").alias("first_id"), F.col("first.time").alias("started"), F.col("last.time").alias("last_time"),
+                        "readings", F.col("end.time").alias("ended"))
+
+
 def unique_rows(readings: DataFrame) -> DataFrame:
     """One row per reading, with all its columns and `copies`: how often it is stored.
 

@@ -205,11 +205,11 @@ def fit_linear(spark: SparkSession, root: str) -> DataFrame:
     return _eligible_fits(spark, root).select("series", "slope", "intercept", "train_rows")
 
 
-def _scored_linear(spark: SparkSession, root: str) -> DataFrame:
+def _scored_linear(spark: SparkSession, root: str, with_device: bool = False) -> DataFrame:
     """Test rows of the eligible series with their line's prediction: the statistics pass, the
     fit pass (one aggregation) and a pass over the test rows joined to the broadcast fits."""
     distance, air, sound = _readings(spark, root)
-    clean = Se.split_train_test(Se.remove_outliers(Se.build_series(distance, air, sound)))
+    clean = Se.split_train_test(Se.remove_outliers(Se.build_series(distance, air, sound, with_device)))
     fits = _eligible_fits(spark, root).select("series", "slope", "intercept")
     return Mo.score_linear(clean.where(~F.col("is_train")), fits)
 
@@ -235,6 +235,14 @@ def linear_band_assignments(spark: SparkSession, root: str) -> DataFrame:
     return Mo.assign_bands(scored, Mo.band_thresholds(scored))
 
 
+def device_band_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, how often the line of its series puts test rows in the right band: bad sensors stand out."""
+    scored = _scored_linear(spark, root, with_device=True)
+    banded = Mo.assign_bands(scored, Mo.band_thresholds(scored), carry=("device",))
+    counts = banded.groupBy("series", "device").agg(F.count("*").alias("total"), F.count_if(F.col("true_band") == F.col("predicted_band")).alias("correct"))
+    return counts.withColumn("accuracy", 100 * F.col("correct") / F.col("total"))
+
+
 def linear_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     scored = _scored_linear(spark, root)
     thresholds = Mo.band_thresholds(scored)
@@ -424,6 +432,29 @@ def device_silence(spark: SparkSession, root: str) -> DataFrame:
     return Up.device_silence(dict(zip(FAMILIES, _readings(spark, root))))
 
 
+def current_values(spark: SparkSession, root: str) -> DataFrame:
+    """What every device measures now, quiet ones included."""
+    return Up.current_values(dict(zip(FAMILIES, _readings(spark, root))))
+
+
+def status_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per device: when an abnormal status began, how long it lasted and whether it is still open."""
+    return Up.status_episodes(dict(zip(FAMILIES, _readings(spark, root))))
+
+
+def load_and_forecast(spark: SparkSession, root: str, now: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Fill one store from stored readings, the topic and old exports, forecast from it, and report per series."""
+    store, run_id = store or _job_store(spark, "filled"), _run_id(None)
+    for f, rows in zip(FAMILIES, _readings(spark, root)):
+        In.adopt_readings(rows, f, store)
+    ingest_messages(spark, root, now, store=store)
+    backfill_from_exports(spark, root, now, store=store)
+    forecast_run(spark, store, run_id, resolve_now(now), store=store)
+    made = read_table(spark, store, "forecasts").where(F.col("run_id") == run_id).groupBy("series").agg(
+        F.first("model").alias("model"), F.count("*").alias("forecasts"))
+    return eligible_series(spark, store).join(made, "series", "left").withColumn("forecasts", F.coalesce("forecasts", F.lit(0).cast("long")))
+
+
 def unique_readings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the reading tables to `store` with each reading once; returns the kept ids and their copies.
 

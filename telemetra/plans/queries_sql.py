@@ -314,3 +314,25 @@ off AS (
 SELECT series, model, step::INT, count(*), count(error), avg(abs(error)), sqrt(avg(error * error)), avg(error)
 FROM off GROUP BY series, model, step
 """
+
+DEVICE_BAND_ACCURACY = "WITH " + _FIT_CTE + """
+SELECT series, device, count(*), count(*) FILTER (true_band = predicted_band), 100.0::DOUBLE * count(*) FILTER (true_band = predicted_band) / count(*)
+FROM banded JOIN (SELECT series, id, device FROM prepared) USING (series, id) GROUP BY series, device"""
+
+CURRENT_VALUES = "WITH " + _SERIES_CTE + """,
+newest AS (SELECT *, row_number() OVER (PARTITION BY series, device ORDER BY timestamp_num DESC, id DESC) AS place FROM series)
+SELECT n.series, n.device, n.id, r.time, n.label, r."Address", r."Location" FROM newest n JOIN (""" + " UNION ALL ".join(
+    f"""SELECT '{s}' AS series, id, time, "Address", "Location" FROM {t}""" for s, _, t, _ in _SERIES_SOURCES) + """) r
+ON r.series = n.series AND r.id = n.id WHERE n.place = 1"""
+
+_STATUS_SOURCES = [(s if t == "air_readings" else f, t, d, f"{c}_status" if t == "air_readings" else "status")
+                   for s, c, t, d in _SERIES_SOURCES for f, table, _ in _READING_TABLES if table == t]
+
+STATUS_EPISODES = "WITH heard AS (" + " UNION ALL ".join(
+    f"SELECT '{s}' AS source, {d} AS device, id, time, lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) AS status FROM {t} WHERE time IS NOT NULL"
+    for s, t, d, c in dict.fromkeys(_STATUS_SOURCES)) + """),
+ordered AS (
+  SELECT *, status <> 'normal' AS bad, count(*) FILTER (status = 'normal') OVER (PARTITION BY source, device ORDER BY time, id) AS run,
+    min(CASE WHEN status = 'normal' THEN time END) OVER (PARTITION BY source, device ORDER BY time, id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS ended
+  FROM heard WHERE status NOT IN ('', 'null'))
+SELECT source, device, arg_min(id, (time, id)), min(time), max(time), count(*), min(ended) FROM ordered WHERE bad GROUP BY source, device, run"""

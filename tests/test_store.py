@@ -201,3 +201,15 @@ def test_exact_quantiles(spark):
     rows = [(k, float((i * 37) % n)) for k, n in (("a", 1), ("b", 2), ("c", 101)) for i in range(n)]
     got = ordering.exact_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", [0.33, 0.5]).collect()
     assert {r["k"]: (r["q0"], r["q1"]) for r in got} == {"a": (0, 0), "b": (0.33, 0.5), "c": (33, 50)}
+
+
+def test_a_filled_store_holds_every_source(spark, tables, tmp_path):
+    store = str(tmp_path / "s")
+    got = {r["series"]: r for r in Q.load_and_forecast(spark, tables, NOW, store).collect()}
+    topic = rows_by_target(In.ingest_messages(spark.read.parquet(f"{tables}/sensor_messages.parquet"), str(tmp_path / "t"), NOW))
+    exports = rows_by_target(Q.backfill_from_exports(spark, tables, NOW, store=str(tmp_path / "e")))
+    for f, rows in zip(FAMILIES, Q._readings(spark, tables)):
+        for series, _ in f.series:
+            assert got[series]["table_rows"] == rows.count() + topic[f.table] + exports[f.table]
+            assert got[series]["forecasts"] == (24 if got[series]["model"] else 0)
+    check_ids(store)
