@@ -5,8 +5,8 @@ still point to such a value once it is removed (a name, an account, an address).
 from the corpus: the information that word `t` gives about value `e` is log(P(t, e) / (P(t) P(e))), and
 `-log P(e)` would be a full disclosure.  Words that reach `share` of it are reported, wherever they occur in a
 document with the value, as spans of the kind `term`, to be generalised or removed along with the value.
-Probabilities are shares of documents; a word must occur with the value in at least two documents, else
-chance decides.
+Probabilities are shares of documents; a word must occur with the value in at least two documents that are no near
+copies of each other, else chance decides: copies share all their rare words.
 
 Null and empty texts have no spans.  Rows that repeat both id and text count as one document and get the same
 result.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.common import SPACES, saved, sized, small_batches, words
+from telemetra.llm.minhash import near_duplicates
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 SHARE = 0.8
@@ -123,16 +124,19 @@ def revealing(held: DataFrame, docs: DataFrame, share: float) -> DataFrame:
     n, most = docs.count(), values.agg(F.max("n_value")).first()[0] or 0
     limit = lambda n_value: F.pow(F.lit(float(n)), F.lit(1 - share)) * F.pow(n_value, F.lit(share)) * (1 + 1e-9)
     holders = saved(held.select("_row").distinct())
-    texts = docs.join(sized(holders, 16), "_row", "left_semi").dropDuplicates(["_row"]).select("_row", "_text")
+    texts = saved(docs.join(sized(holders, 16), "_row", "left_semi").dropDuplicates(["_row"]).select("_row", "_text"))
+    # Only documents that share a value are compared.
+    classes = saved(near_duplicates(texts, "_row", "_text").select("_row", "class_id"))
     terms = saved(texts.mapInArrow(_terms, "_row long, terms array<string>").select("_row", F.explode("terms").alias("term")))
     asked = saved(terms.groupBy("term").agg(F.count("*").alias("n")).where("n > 1").select("term"))
     each = docs.select(F.explode(F.array_distinct(words(F.col("_text")))).alias("term"))
     counts = each.join(sized(asked, 64), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
     counts = saved(counts.where(F.col("n_term") <= limit(F.lit(float(most)))))
     met = terms.join(sized(counts, 72), "term").join(held, "_row").where(F.col("n_term") <= limit(F.col("n_value")))
-    pairs = met.groupBy("term", "value").agg(F.count("*").alias("n_both"), F.first("n_term").alias("n_term"), F.first("n_value").alias("n_value"))
+    pairs = met.join(sized(classes, 24), "_row").groupBy("term", "value").agg(
+        F.count("*").alias("n_both"), (F.min("class_id") != F.max("class_id")).alias("apart"), F.first("n_term").alias("n_term"), F.first("n_value").alias("n_value"))
     told = F.ln(F.col("n_both") * float(n) / (F.col("n_term") * F.col("n_value")))
-    pairs = saved(pairs.where((F.col("n_both") > 1) & (told >= share * F.ln(n / F.col("n_value")))).select("term", "value"))
+    pairs = saved(pairs.where(F.col("apart") & (told >= share * F.ln(n / F.col("n_value")))).select("term", "value"))
     return terms.join(held, "_row").join(sized(pairs, 120), ["term", "value"]).groupBy("_row").agg(F.collect_set("term").alias("terms"))
 
 
