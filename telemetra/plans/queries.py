@@ -318,6 +318,11 @@ def candidate_metrics(spark: SparkSession, root: str, run_id: str | None = None,
     return Fc.write_run(metrics, f"{store or _job_store(spark, 'scores')}/model_metrics", run_id)
 
 
+def validate_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """How well each candidate forecasts: trained on the past of a series, scored on what came next."""
+    return Fc.validate_over_time(*_readings(spark, root))
+
+
 def forecast_run(spark: SparkSession, root: str, run_id: str | None = None, generated_at: dt.datetime | None = None,
                  store: str | None = None) -> DataFrame:
     out = Fc.run_forecast(*_readings(spark, root), run_id=_run_id(run_id), generated_at=resolve_now(generated_at),
