@@ -8,10 +8,15 @@ their weighted Jaccard similarity, and one document takes about k log k darts, h
 
 Signatures are cut into bands.  Documents that agree on a whole band meet, and each is compared with the
 band's first document and with those next to it in the order of the following band.  That covers small groups
-fully and large ones without comparing all with all.  Candidates are verified on their shingles, and linked
-documents share a class.
+fully and links most of a large one.  Candidates are verified on their shingles, and linked documents share a
+class.
 
-Equal texts are copies and share a class from the start.  A text of one to four words is a
+What is still apart in a large group is searched exactly.  Similar documents must share one of their rarest
+shingles (about a fifth of them), so only documents that do, and that aren't in one class yet, are compared.
+Members of the largest class around a shingle already belong together, so they meet only the others: a group
+of copies costs as many comparisons as it has members, and a template whose texts differ costs none.
+
+Texts with the same words are copies and share a class from the start.  A text of one to four words is a
 single shingle.  Texts without words (null and empty too) are each in a class of their own.
 """
 
@@ -25,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.common import SPACES, saved, sized, small_batches, word_hashes
+from telemetra.llm.common import SPACES, let, saved, sized, small_batches, word_hashes, words
 from telemetra.llm.components import components
 
 SHINGLE = 5
@@ -154,12 +159,16 @@ def _similarity(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(shared >= SIMILAR * (nx + ny - shared)))
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs of documents (`a`, `b`) that agree on a band."""
+def band_members(bands: DataFrame) -> DataFrame:
+    """The documents of each band that has several: `band`, `id`, their number `n`, the `first` and the `next` band."""
     each = bands.select("id", F.posexplode("bands").alias("i", "band"), "bands")
     each = each.select("id", "band", F.get("bands", (F.col("i") + 1) % BANDS).alias("next"))
     groups = each.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    met = saved(each.join(sized(saved(groups), 40), "band"))
+    return saved(each.join(sized(saved(groups), 40), "band"))
+
+
+def candidate_pairs(met: DataFrame) -> DataFrame:
+    """Pairs of neighbours (`a`, `b`) among the members of a band."""
     part = F.pmod("next", F.ceil(F.col("n") / GROUP))
     near = met.select("band", part.alias("part"), "id", "next").repartition("band", "part").sortWithinPartitions("band", "part", "next", "id")
     near = near.select("band", "part", "id").mapInArrow(_neighbours, "a long, b long")
@@ -167,9 +176,54 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     return near.union(first).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
 
 
+def _cells(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The elements of each document's weighted set, a row for each."""
+    for batch in source:
+        h, doc, _ = shingles(*unpack(batch.column(1)))
+        cells, doc = weighted(h, doc)
+        size = np.bincount(doc, minlength=batch.num_rows)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), pa.array(cells.view(np.int64)), pa.array(size[doc])],
+                                         ["id", "cell", "size"])
+
+
+def rarest_cells(texts: DataFrame) -> DataFrame:
+    """The rarest elements of each document (`id`, `cell`, `size` of its set), one of which any similar one shares.
+
+    A similar set has at least `SIMILAR` times the elements in common, so it can't miss more than the rest.
+    """
+    cells = saved(texts.mapInArrow(_cells, "id long, cell long, size long"))
+    often = cells.groupBy("cell").agg(F.count("*").alias("n"))
+    ranked = cells.join(often, "cell").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "cell"))).alias("c"))
+    most = F.col("size") - F.ceil(F.col("size") * SIMILAR - 1e-6) + 1
+    return ranked.select("id", "size", F.explode(F.slice("c", F.lit(1), most.cast("int"))).alias("c")).where("c.n > 1").select(
+        "id", "size", "c.cell")
+
+
+def pairs_apart(met: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of documents that share a large band and a rare element, but no class yet."""
+    member = met.where(F.col("n") > NEXT + 1).select("band", "id").join(classes, "id", "left")
+    member = saved(member.select("band", "id", F.coalesce("class", "id").alias("class")))
+    bands = member.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    asked = saved(member.join(bands, "band", "left_semi").select("id", "class").distinct())
+    cells = saved(rarest_cells(texts.join(asked, "id", "left_semi")).join(asked, "id"))
+    sizes = cells.groupBy("cell", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("k")).where("k > 1")
+    cells = saved(cells.join(largest.select("cell", "main"), "cell"))
+    a, b = cells.where("class != main").alias("x"), cells.alias("y")
+    fits = F.expr(f"x.cell = y.cell and x.class != y.class and least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size) - 1e-6")
+    return a.join(b, fits).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts (`id`, `words`) are similar enough."""
+    pairs = pairs.join(texts.select(F.col("id").alias("a"), F.col("words").alias("x")), "a")
+    pairs = pairs.join(texts.select(F.col("id").alias("b"), F.col("words").alias("y")), "b").select("a", "b", "x", "y")
+    return saved(pairs.mapInArrow(_similarity, "a long, b long"))
+
+
 def copies_of_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The `id` of every text with a word in it that has exact copies, and the `first` id among them."""
-    content = F.struct(F.xxhash64(text).alias("h"), F.xxhash64(F.lit(1), text).alias("g"))
+    """The `id` of every text with a word in it that has copies with the same words, and the `first` id among them."""
+    content = let(words(F.col(text)), lambda w: F.struct(F.xxhash64(w).alias("h"), F.xxhash64(F.lit(1), w).alias("g")))
     texts = docs.where(F.col(key).isNotNull() & (F.btrim(text, F.lit(SPACES)) != "")).select(F.col(key).alias("id"), content.alias("content"))
     texts = saved(texts.select("id", "content.*"))
     several = saved(texts.groupBy("h", "g").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
@@ -192,12 +246,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     small_batches(docs.sparkSession)
     again = saved(copies_of_texts(docs, key, text))
     single = hashed_words(docs, again.where("id != first").select("id"), "left_anti", key, text)
-    pairs = saved(candidate_pairs(saved(single.mapInArrow(_bands, "id long, bands array<long>"))))
-    asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = saved(hashed_words(docs, asked, "left_semi", key, text))
-    pairs = pairs.join(texts.select(F.col("id").alias("a"), F.col("words").alias("x")), "a")
-    pairs = pairs.join(texts.select(F.col("id").alias("b"), F.col("words").alias("y")), "b").select("a", "b", "x", "y")
-    links = saved(pairs.mapInArrow(_similarity, "a long, b long"))
+    met = band_members(saved(single.mapInArrow(_bands, "id long, bands array<long>")))
+    texts = saved(hashed_words(docs, saved(met.select("id").distinct()), "left_semi", key, text))
+    links = similar_pairs(saved(candidate_pairs(met)), texts)
+    more = similar_pairs(saved(pairs_apart(met, saved(components(links)), texts)), texts)
+    links = saved(links.union(more).distinct())
     classes = saved(components(links))
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
     member = docs.select(F.col(key).alias("id")).join(sized(again, 24), "id", "left").select("id", F.coalesce("first", "id").alias("first"))
