@@ -210,8 +210,12 @@ def pairs_apart(met: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     largest = sizes.groupBy("cell").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("k")).where("k > 1")
     cells = saved(cells.join(largest.select("cell", "main"), "cell"))
     a, b = cells.where("class != main").alias("x"), cells.alias("y")
-    fits = F.expr(f"x.cell = y.cell and x.class != y.class and least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size) - 1e-6")
-    return a.join(b, fits).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+    fits = F.expr(f"x.cell = y.cell and x.class != y.class and (y.class = y.main or x.id > y.id) "
+                  f"and least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size) - 1e-6")
+    shared = a.join(b, fits).groupBy(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).agg(
+        F.count("*").alias("shared"), F.first(F.col("x.size") + F.col("y.size")).alias("both"), F.first(F.greatest("x.size", "y.size")).alias("longer"))
+    # Beyond its rarest elements a document has less than `SIMILAR` times its size to share.
+    return shared.where(f"shared + ceil(longer * {SIMILAR} - 1e-6) - 1 >= both * {SIMILAR} / (1 + {SIMILAR}) - 1e-6").select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
