@@ -12,7 +12,8 @@ away is carried to the next, so a source misses its target by about its smallest
 documents of a cell get the extra copy is decided by a hash, the same in every run.
 
 Texts without words (null and empty ones too) have size 0 and are never taken.  A null source is a source
-of its own.  Repeated rows are separate documents.  An empty table gives an empty result.
+of its own.  Repeated rows are separate documents, told apart by their place in the table; which of them get
+an extra copy may change between runs, how many doesn't.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ MAX_COPIES = 3
 DIGITS = 8
 #: Newton steps; each is kept inside the bracket of the root, which also shrinks by bisection.
 STEPS = 60
-#: Documents ranked together when a cell chooses those with an extra copy.
+#: Documents put in order together when a cell chooses those with an extra copy.
 RANKED = 10_000
 
 
@@ -104,11 +105,32 @@ def with_cells(docs: DataFrame, source: str, text: str, key: str) -> DataFrame:
     return rows.withColumn("_cell", F.expr("shiftleft(shiftright(_size, _low), _low)")).drop("_low")
 
 
+def last_draws(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each source and cell of `wanted` the draw (`cut`) of the document that is number `more` in their order.
+
+    `n` becomes the number of documents with that very draw, and `more` how many of these are still wanted.
+    Documents are counted by ranges of draws first; then only the range that holds the cut is counted by draw.
+    So no task puts a whole cell in order, and equal draws are summed before they are shuffled.
+    """
+    def reached(counts: DataFrame, by: str) -> DataFrame:
+        upto = F.sum("found").over(Window.partitionBy("_source", "_cell").orderBy(by))
+        there = counts.withColumn("upto", upto).where("upto - found < more and more <= upto")
+        return there.withColumn("more", F.expr("more - upto + found"))
+
+    span = F.floor((F.col("_draw") / 2.0**64 + 0.5) * F.ceil(F.col("n") / RANKED))
+    spans = rows.select("_source", "_cell", "_draw").join(sized(wanted, 64), ["_source", "_cell"]).withColumn("span", span)
+    spans = spans.groupBy("_source", "_cell", "n", "more", "span").agg(F.count("*").alias("found"))
+    there = saved(reached(spans, "span").select("_source", "_cell", "n", "more", F.col("span").alias("there")))
+    draws = rows.select("_source", "_cell", "_draw").join(sized(there, 64), ["_source", "_cell"]).where(span == F.col("there"))
+    draws = draws.groupBy("_source", "_cell", "more", "_draw").agg(F.count("*").alias("found"))
+    return saved(reached(draws, "_draw").select("_source", "_cell", F.col("_draw").alias("cut"), F.col("found").alias("n"), "more"))
+
+
 def plan_copies(rows: DataFrame, weights: list[int]) -> DataFrame:
-    """For each source and cell: the copies that all its documents get (`base`), and for each of its `parts`
-    (of about `RANKED` documents, told apart by the draw) up to which draw a document gets one more (`cuts`).
+    """For each source and cell: the copies that all its documents get (`base`), and up to which draw (`cut`)
+    a document gets one more.  Of the documents at the cut itself, those up to the place `last` do.
 
-    `rows` has the columns `_source`, `_cell`, `_size` and `_draw` of `with_cells`.
+    `rows` has the columns `_source`, `_cell`, `_size` and `_draw` of `with_cells`, and a `_place` for each row.
     """
     cells = saved(rows.groupBy("_source", "_cell").agg(F.count("*").alias("n"), F.sum("_size").alias("words")))
     totals = cells.groupBy(F.col("_source").alias("source")).agg(F.sum("words").alias("size"))
@@ -125,31 +147,28 @@ def plan_copies(rows: DataFrame, weights: list[int]) -> DataFrame:
     empty = targets.select("_source", F.col("size").alias("source_size"), "target", *[
         F.lit(v).cast("long").alias(c) for c, v in (("_cell", 0), ("n", 1), ("copies", 0))])
     given = empty.union(given.select("_source", "source_size", "target", "c.cell", "c.n", "c.copies"))
-    given = given.withColumns({"parts": F.ceil(F.col("n") / RANKED), "base": F.floor(F.col("copies") / F.col("n"))})
+    given = given.withColumn("base", F.floor(F.col("copies") / F.col("n")))
     given = saved(given.withColumn("more", F.col("copies") - F.col("base") * F.col("n")))
-    share = lambda i: F.floor(F.col("more") * i / F.col("parts"))
-    parts = given.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
-    parts = parts.withColumn("take", (share(F.col("part") + 1) - share(F.col("part"))).cast("int"))
-    drawn = rows.select("_source", "_cell", "_draw").join(sized(given.where("more > 0").select("_source", "_cell", "parts"), 64),
-                                                          ["_source", "_cell"])
-    drawn = drawn.groupBy("_source", "_cell", F.expr("pmod(_draw, parts)").alias("part")).agg(
-        F.array_sort(F.collect_list("_draw")).alias("draws"))
-    cut = F.get("draws", F.least(F.col("take"), F.size("draws")) - 1)
-    ranked = parts.join(drawn, ["_source", "_cell", "part"], "left").withColumn("cut", cut)
-    return saved(ranked.groupBy("_source", "_cell", "parts", "base", "source_size", "target").agg(
-        F.array_sort(F.collect_list(F.struct("part", "cut"))).alias("p"))
-        .select("_source", "_cell", "parts", "base", "source_size", "target", F.col("p.cut").alias("cuts")))
+    cuts = last_draws(rows, given.where("more > 0").select("_source", "_cell", "n", "more"))
+    repeated = cuts.where("more < n")  # rows with the same id and text, of which only some get one more
+    places = rows.join(sized(repeated.select("_source", "_cell", "cut"), 64), ["_source", "_cell"]).where("_draw = cut")
+    last = last_draws(places.select("_source", "_cell", F.col("_place").alias("_draw")), repeated.select("_source", "_cell", "n", "more"))
+    cuts = cuts.select("_source", "_cell", "cut").join(last.select("_source", "_cell", F.col("cut").alias("last")), ["_source", "_cell"], "left")
+    return saved(given.select("_source", "_cell", "base", "source_size", "target").join(cuts, ["_source", "_cell"], "left"))
 
 
 def mix(docs: DataFrame, keep: list[str], weights: list[int], source: str = "source", text: str = "text",
         key: str = "doc_id") -> DataFrame:
     """The columns `keep` of every document with `size`, `source_size`, `target` and its number of `copies`."""
-    named = docs.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keep)],
+    kept = [f"_k{i}" for i in range(len(keep))]
+    named = docs.select(*[F.col(c).alias(k) for c, k in zip(keep, kept)],
                         F.col(source).alias("_s"), F.col(text).alias("_t"), F.col(key).alias("_id"))
-    rows = with_cells(named, "_s", "_t", "_id")
-    plan = plan_copies(saved(rows.select("_source", "_cell", "_size", "_draw")), weights)
-    more = F.coalesce(F.col("_draw") <= F.get("cuts", F.expr("cast(pmod(_draw, parts) as int)")), F.lit(False))
-    copies = F.when(F.col("_size") > 0, F.col("base") + more.cast("long")).otherwise(0)
+    # Places depend on how files are split among tasks, so they are stored with the rows.
+    rows = saved(with_cells(named, "_s", "_t", "_id").select(
+        *kept, "_source", "_cell", "_size", "_draw", F.xxhash64(F.monotonically_increasing_id()).alias("_place")))
+    plan = plan_copies(rows, weights)
+    more = (F.col("_draw") < F.col("cut")) | ((F.col("_draw") == F.col("cut")) & (F.col("last").isNull() | (F.col("_place") <= F.col("last"))))
+    copies = F.when(F.col("_size") > 0, F.col("base") + F.coalesce(more, F.lit(False)).cast("long")).otherwise(0)
     joined = rows.join(sized(plan, 256), ["_source", "_cell"], "left")
-    return joined.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keep)], F.col("_size").alias("size"),
+    return joined.select(*[F.col(k).alias(c) for k, c in zip(kept, keep)], F.col("_size").alias("size"),
                          "source_size", "target", F.coalesce(copies, F.lit(0)).cast("long").alias("copies"))
