@@ -30,9 +30,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.withColumn("taken", F.col("copies") * F.col("size"))
 
 
-def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by the url rules, else by its host's record."""
-    return url_filter.judge_urls(read_table(spark, root, "pages"), ["page_id"], URL_RULES, HOST_WORDS)
+def url_verdicts(spark: SparkSession, root: str, blocked: str | None = None) -> DataFrame:
+    """Allow or block every page by the url rules, else by its host's record.
+
+    `blocked` is the path of a Parquet table with a column `host`, such as a published block list.
+    """
+    listed = None if blocked is None else spark.read.parquet(blocked)
+    return url_filter.judge_urls(read_table(spark, root, "pages"), ["page_id"], URL_RULES, HOST_WORDS, listed)
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
