@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _BARE_NONFINITE = (
     r'(-?Infinity|NaN)(?=[ \t\n\r]*[,\]}])(?=(?:[^"\\]++|\\.)*+(?:"(?:[^"\\]++|\\.)*+"(?:[^"\\]++|\\.)*+)*+$)'
 )
-_WRAPPED_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+_JSON_SPACES = " \t\n\r"
 # The parser stops after the first value.  As the first of two array elements, a text that holds more
 # than one value moves the second element, this mark, from its place.
 _END = "~end~"
@@ -43,7 +43,8 @@ def parse_json_object_marked(text: Column, first: Column | None = None) -> tuple
     first = parse_alone(text) if first is None else first
     marked = F.regexp_replace(text, F.lit(_BARE_NONFINITE), F.lit('"\\\\u0000$1"'))
     parsed = F.when(first.isNotNull(), first).when(text.rlike("NaN|Infinity"), parse_alone(marked))
-    alone = text.rlike(_WRAPPED_OBJECT) & (F.try_variant_get(parsed, "$[1]", "string") == _END)
+    bare = F.btrim(text, F.lit(_JSON_SPACES))
+    alone = F.startswith(bare, F.lit("{")) & F.endswith(bare, F.lit("}")) & (F.try_variant_get(parsed, "$[1]", "string") == _END)
     return (F.when(alone, F.try_variant_get(parsed, "$[0]", "variant")),
             (first.isNull() & text.rlike("NaN|Infinity")) | text.rlike(_HUGE_NUMBER))
 

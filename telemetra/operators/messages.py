@@ -53,11 +53,10 @@ def decode_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages holding one JSON object, with their top-level and payload keys, sorted."""
-    parsed = decode_messages(messages).where(F.col("msg").isNotNull())
     top = F.try_variant_get("msg", "$", "map<string,variant>")
     obj = F.try_variant_get("msg", "$.object", "map<string,variant>")
-    return parsed.select(*POSITION, F.sort_array(F.map_keys(top)).alias("top_keys"),
-                         F.sort_array(F.map_keys(obj)).alias("object_keys"))
+    return _rows_where(decode_messages(messages), F.col("msg").isNotNull(), [
+        *[F.col(c) for c in POSITION], F.sort_array(F.map_keys(top)).alias("top_keys"), F.sort_array(F.map_keys(obj)).alias("object_keys")])
 
 
 def payload_keys() -> list[str]:
@@ -155,8 +154,8 @@ def claims(family: Family, msg: Column | None = None) -> Column:
 
 def route(messages: DataFrame, family: Family) -> DataFrame:
     """Positions of the messages a family claims; other families may claim them too."""
-    decoded = decode_messages(messages).where(F.col("msg").isNotNull())
-    return decoded.where(claims(family, F.col("msg"))).select(*POSITION)
+    claimed = F.col("msg").isNotNull() & claims(family, F.col("msg"))
+    return _rows_where(decode_messages(messages), claimed, [F.col(c) for c in POSITION])
 
 
 def stage_messages(messages: DataFrame, now: dt.datetime | None = None, batch_id: int = 0,

@@ -156,3 +156,16 @@ def test_bare_nonfinite_edge_cases(spark):
     assert set(got_unrouted) == set(brute["unrouted"])
     for pos, u in brute["unrouted"].items():
         assert json.dumps(got_unrouted[pos], sort_keys=True) == json.dumps(u["data_json"], sort_keys=True)
+
+
+def test_messages_are_parsed_once(spark):
+    """A filter on parsed messages must not copy the parser into its condition, once for each use."""
+    # Made-up messages: an object in white space, other values, and text around an object.
+    texts = [' \n\t{"object": {"LAI": null}}\r ', '["object"]', '{"object": {"LAI": 1}} {}', 'x{"object": {"LAI": 1}}', "{", " ",
+             ' {"object": {"LAI": 1}}', '{"object": {"lai": 1}}']
+    rows = [(0, i, bytearray(t.encode())) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "topic_partition int, msg_offset long, value binary")
+    for found, want in ((M.route(messages, SOUND), [0]), (M.parse_messages(messages), [0, 7])):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("parsejson") + plan.lower().count("parse_json") <= 4
+        assert sorted(r.msg_offset for r in found.collect()) == want
