@@ -213,3 +213,11 @@ def test_a_filled_store_holds_every_source(spark, tables, tmp_path):
             assert got[series]["table_rows"] == rows.count() + topic[f.table] + exports[f.table]
             assert got[series]["forecasts"] == (24 if got[series]["model"] else 0)
     check_ids(store)
+
+
+def test_numbers_beyond_a_double_are_rejected_however_they_are_written(spark):
+    # Made-up messages: exponents and long runs of digits, too large for a double or just below that.
+    numbers = ["1e309", "1E+0309", "1" + "0" * 309, "-1" + "0" * 400 + ".5", "1e99", "1" + "0" * 299, '"' + "9" * 320 + '"', '"Infinity"']
+    staged = M.stage_messages(as_topic(spark, [f'{{"object":{{"distance":{n},"status":"x"}}}}' for n in numbers]), NOW)
+    assert sorted((r["msg_offset"], r["reason"][:4]) for r in M.rejects(staged).collect()) == [(i, "bare") for i in range(4)]
+    assert sorted(r["msg_offset"] for r in M.readings(staged, DISTANCE).collect()) == [4, 5, 6, 7]
